@@ -112,32 +112,32 @@ def layout_edges(
     """
     parts = partitions or session_partitions(spark)
     flat = edges.select("src", "dst", *columns)
-    flat.persist(StorageLevel.MEMORY_AND_DISK)
-    edge_count = flat.count()
+    # One pass gives the out-degrees; the edge count and the largest degree
+    # come from the small cached degree table, not from another scan.
+    degrees = flat.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    degrees.persist(StorageLevel.MEMORY_AND_DISK)
+    totals = degrees.agg(F.sum("out_degree").alias("edges"), F.max("out_degree").alias("top")).first()
+    edge_count = int(totals["edges"] or 0)
     limit = hot_limit if hot_limit is not None else max(math.ceil(edge_count / parts), 1)
-    hot_ids = (
-        flat.groupBy("src").count().where(F.col("count") > limit).select(F.col("src").alias("hot_id"))
-    )
-    hot_ids.persist(StorageLevel.MEMORY_AND_DISK)
-    hot_count = hot_ids.count()
-    cached = [hot_ids]
-    if hot_count == 0:
-        cold_source = flat
-        hot = None
-        hot_ids.unpersist()
-        cached = []
-        hot_ids_out = None
-    else:
+    cached: list = []
+    hot = None
+    hot_ids = None
+    cold_source = flat
+    if (totals["top"] or 0) > limit:
+        # Fewer than edge_count / limit sources can exceed the limit: a proven size bound.
+        hot_ids = degrees.where(F.col("out_degree") > limit).select(F.col("src").alias("hot_id"))
+        hot_ids.persist(StorageLevel.MEMORY_AND_DISK)
+        hot_ids.count()
+        cached.append(hot_ids)
         tagged = flat.join(F.broadcast(hot_ids), flat["src"] == hot_ids["hot_id"], "left_outer")
         cold_source = tagged.where(F.col("hot_id").isNull()).drop("hot_id")
         hot = tagged.where(F.col("hot_id").isNotNull()).drop("hot_id").repartition(parts)
         hot.persist(StorageLevel.MEMORY_AND_DISK)
         hot.count()
         cached.append(hot)
-        hot_ids_out = hot_ids
     cold = cold_source.repartition(parts, "src").sortWithinPartitions("src")
     cold.persist(StorageLevel.MEMORY_AND_DISK)
     cold.count()
     cached.append(cold)
-    flat.unpersist()
-    return EdgeLayout(spark, parts, cold, hot, hot_ids_out, edge_count, cached)
+    degrees.unpersist()
+    return EdgeLayout(spark, parts, cold, hot, hot_ids, edge_count, cached)

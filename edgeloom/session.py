@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,9 +82,9 @@ def _parse_bytes(raw: str) -> int:
 class RoundStore:
     """Materialises the state of each round of an iterative job.
 
-    Each round's state is cached, counted once with the round's metrics
-    observed, and written as a reliable checkpoint from the cache; the cache
-    is then released. The next round reads the checkpoint files, so the plan
+    Each round's state is computed and written as a reliable checkpoint in a
+    single job, with the round's metrics observed by that same job. The next
+    round reads the checkpoint files, so the plan
     stays one round deep, a lost executor costs at most one round, and the
     state may be referenced twice in one plan (as the rows to keep and as the
     frontier that sends offers) without either reference recomputing it.
@@ -96,25 +95,15 @@ class RoundStore:
         """Checkpoint ``df``; returns the checkpointed copy and the observed metrics."""
         observation = Observation(f"round-{uuid.uuid4().hex[:12]}")
         columns = list(metrics or []) or [F.count(F.lit(1)).alias("rows")]
-        observed = df.observe(observation, *columns)
-        observed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            kept = observed.checkpoint(eager=True)
-        finally:
-            observed.unpersist()
+        kept = df.observe(observation, *columns).checkpoint(eager=True)
         return kept, observation.get
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and return a copy with no lineage behind it.
+    """Materialise ``df`` once as a reliable checkpoint and return the copy.
 
-    The rows are cached first so the reliable checkpoint writes them from
-    memory instead of recomputing them; the cache is released once the
-    checkpoint files exist. With adaptive execution off the hash partitioning
-    of ``df`` is kept, so later joins on the key need no shuffle of this side.
+    The copy has no lineage behind it. With adaptive execution off the hash
+    partitioning of ``df`` is kept, so later joins on the key need no shuffle
+    of this side.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
