@@ -240,7 +240,9 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
     parts = layout.partitions
     packed = _packed(start, keys, payload, 1)
     # Resolve repeated start rows to one per vertex, hash-partitioned on id.
-    state = cut_lineage(packed.repartition(parts, "id").groupBy(*keys, "id").agg(F.min("best").alias("best")))
+    # State is hash-partitioned on its full key; with run keys the frontier is
+    # reshuffled by vertex for the edge join, while the state itself never moves.
+    state = cut_lineage(packed.repartition(parts, *keys, "id").groupBy(*keys, "id").agg(F.min("best").alias("best")))
     progress: list[dict] = []
     fail_at = None
     round_no = 0
@@ -253,10 +255,7 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
             frontier = frontier.where(F.col(bound).isNull() | (F.col(bound) >= round_no))
         joined = layout.join_state(frontier)
         offers = _offers_packed(joined, keys, payload)
-        if keys:
-            best_offers = _least(offers.repartition(parts, "id"), keys)
-        else:
-            best_offers = _least(offers, keys)
+        best_offers = _least(offers, keys)
         merged = _least(_restamp(state, keys, payload, 0).unionByName(best_offers), keys)
         still = changed
         if bound is not None:
