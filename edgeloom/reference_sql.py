@@ -106,6 +106,25 @@ SELECT id, distance, hops::INTEGER AS hops, prev FROM s WHERE k = {rounds}
 """
 
 
+def hops_after(rounds: int, source: int = 1) -> str:
+    """Fewest edges from ``source`` with the least predecessor, weights ignored: id, hops, prev."""
+    return f"""
+WITH RECURSIVE
+v AS ({VERTICES_SQL}),
+m AS (SELECT src, dst, false AS stay FROM links UNION ALL SELECT id, id, true FROM v),
+s(k, id, hops, prev) AS (
+  SELECT 0, id, 0, id FROM v WHERE id = {source} AND id IN (SELECT src FROM links)
+  UNION ALL
+  SELECT * FROM (
+    SELECT s.k + 1 AS k, m.dst AS id,
+           CASE WHEN stay THEN s.hops ELSE s.hops + 1 END AS h,
+           CASE WHEN stay THEN s.prev ELSE s.id END AS p
+    FROM s JOIN m ON m.src = s.id WHERE s.k < {rounds})
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY h, p) = 1)
+SELECT id, hops::INTEGER AS hops, prev FROM s WHERE k = {rounds}
+"""
+
+
 def ranks_after(rounds: int) -> str:
     """Undamped ranks after exactly ``rounds`` rounds: id, rank."""
     return f"""
@@ -130,6 +149,9 @@ SHORTEST_PATHS_SQL = f"SELECT id, distance, prev FROM ({paths_after(80)})"
 
 PAGERANK_SQL = ranks_after(10)
 
+# Breadth-first hops: more rounds than the deepest vertex on these tables needs.
+HOP_DISTANCES_SQL = hops_after(80)
+
 INIT_RANKS_SQL = f"""
 SELECT id, 1.0::DOUBLE / (SELECT count(*) FROM ({VERTICES_SQL})) AS rank,
        id NOT IN (SELECT src FROM links) AS dangling
@@ -165,6 +187,7 @@ ALL = {
     "bounded_shortest_paths": BOUNDED_SHORTEST_PATHS_SQL,
     "shortest_paths": SHORTEST_PATHS_SQL,
     "pagerank": PAGERANK_SQL,
+    "hop_distances": HOP_DISTANCES_SQL,
     "init_ranks": INIT_RANKS_SQL,
     "route_request_validation": ROUTE_REQUEST_VALIDATION_SQL,
 }
