@@ -105,3 +105,21 @@ def test_text_job_fails_before_writing(spark, scratch):
     with pytest.raises(ValueError):
         jobs.shortest_paths_text_job(spark, lines, out, 1, 3)
     assert not os.path.exists(out)
+
+
+def test_file_jobs_read_text_and_write_sorted_lines(spark, scratch):
+    infile = os.path.join(scratch, "graph.txt")
+    with open(infile, "w") as handle:
+        handle.write("1 2 7\n\n  1\t3  2 3 2 3\r\n2 4 1 3 4 9\n4 5 2\n6 1 4\n")
+    out = os.path.join(scratch, "sp")
+    jobs.run_shortest_paths_file_job(spark, infile, out, 1, 3)
+    lines = []
+    for name in sorted(os.listdir(out)):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name)) as handle:
+                lines += handle.read().splitlines()
+    assert lines == ["1\t0 1", "2\t5 3", "3\t2 1", "4\t6 2", "5\t10 4"]
+    ranked = jobs.run_pagerank_file_job(spark, infile, os.path.join(scratch, "pr"), 3, 0.0)
+    assert sorted(r["id"] for r in ranked.collect()) == [2, 4, 5]
+    with pytest.raises(Exception):
+        jobs.run_shortest_paths_file_job(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "x"), 1, 3)
