@@ -69,6 +69,7 @@ class EdgeLayout:
     hot_ids: DataFrame | None
     edge_count: int
     _cached: list = field(default_factory=list)
+    degrees: DataFrame | None = None
 
     def join_state(self, state: DataFrame, state_key: str = "id") -> DataFrame:
         """Join state rows to the out-edges of their vertex.
@@ -103,12 +104,15 @@ def layout_edges(
     columns: tuple[str, ...] = ("weight",),
     hot_limit: int | None = None,
     partitions: int | None = None,
+    keep_degrees: bool = False,
 ) -> EdgeLayout:
     """Cache ``edges`` (``src``, ``dst`` and ``columns``) in the round layout.
 
     ``hot_limit`` is the out-degree above which a source counts as hot; by
     default it is one partition's fair share of all edge rows. Call inside
     :func:`pinned_plan` so the cached partitioning is visible to later joins.
+    With ``keep_degrees`` the cached (src, out_degree) table stays available
+    as ``degrees`` until :meth:`EdgeLayout.release`.
     """
     parts = partitions or session_partitions(spark)
     flat = edges.select("src", "dst", *columns)
@@ -139,5 +143,8 @@ def layout_edges(
     cold.persist(StorageLevel.MEMORY_AND_DISK)
     cold.count()
     cached.append(cold)
+    if keep_degrees:
+        cached.append(degrees)
+        return EdgeLayout(spark, parts, cold, hot, hot_ids, edge_count, cached, degrees)
     degrees.unpersist()
     return EdgeLayout(spark, parts, cold, hot, hot_ids, edge_count, cached)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import layout_edges, pinned_plan
 from edgeloom.operators.graph import vertex_degrees
-from edgeloom.session import RoundStore, cut_lineage, partitions
+from edgeloom.session import RoundStore, partitions
 
 
 def init_ranks(edges: DataFrame) -> DataFrame:
@@ -89,14 +89,14 @@ class RankRun:
 def run_rank_rounds(
     spark: SparkSession,
     edges: DataFrame,
-    start: DataFrame,
+    start: DataFrame | None,
     rounds: int,
     *,
     hot_limit: int | None = None,
     trace: bool = False,
     on_round: Callable[[int, DataFrame], None] | None = None,
 ) -> RankRun:
-    """Run exactly ``rounds`` rounds from ``start`` (id, rank).
+    """Run exactly ``rounds`` rounds from ``start`` (id, rank), or from 1/N when None.
 
     Vertices of ``start`` that have no out-edge in ``edges`` keep their rank;
     vertices of ``edges`` missing from ``start`` start at 0.0. With ``trace``
@@ -107,24 +107,21 @@ def run_rank_rounds(
         raise ValueError("rounds must be >= 0")
     with pinned_plan(spark):
         parts = partitions(spark)
-        layout = layout_edges(spark, edges, (), hot_limit=hot_limit, partitions=parts)
+        layout = layout_edges(spark, edges, (), hot_limit=hot_limit, partitions=parts, keep_degrees=True)
         try:
-            degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-            ids = edges.select(F.col("dst").alias("id")).union(start.select("id"))
-            seeded = (
-                start.select("id", F.col("rank").cast("double").alias("rank"))
-                .unionByName(ids.select("id", F.lit(None).cast("double").alias("rank")))
-                .unionByName(degrees.select("id", F.lit(None).cast("double").alias("rank")))
-                .repartition(parts, "id")
-                .groupBy("id")
-                .agg(F.coalesce(F.max("rank"), F.lit(0.0)).alias("rank"))
-            )
-            state = cut_lineage(
-                seeded.join(degrees.repartition(parts, "id"), "id", "left_outer").select(
-                    "id", "rank", F.coalesce(F.col("out_degree"), F.lit(0)).cast("long").alias("out_degree")
-                )
-            )
+            none = F.lit(None).cast("double")
+            rows = layout.degrees.select(F.col("src").alias("id"), F.col("out_degree").cast("long"), none.alias("rank"))
+            rows = rows.unionByName(edges.select(F.col("dst").alias("id"), F.lit(0).cast("long").alias("out_degree"), none.alias("rank")))
+            if start is not None:
+                rows = rows.unionByName(start.select("id", F.lit(0).cast("long").alias("out_degree"), F.col("rank").cast("double")))
             store = RoundStore()
+            # One row per vertex, hash-partitioned on id; the same job counts N.
+            state, counted = store.keep(
+                rows.repartition(parts, "id").groupBy("id").agg(F.max("out_degree").alias("out_degree"), F.max("rank").alias("rank"))
+            )
+            n = int(counted["rows"])
+            initial = F.lit(1.0 / n) if (start is None and n) else F.coalesce(F.col("rank"), F.lit(0.0))
+            state = state.select("id", initial.alias("rank"), "out_degree")
             progress: list[dict] = []
             for round_no in range(1, rounds + 1):
                 senders = state.where(F.col("out_degree") > 0).select(
@@ -174,5 +171,4 @@ def pagerank(spark: SparkSession, edges: DataFrame, iterations: int, *, hot_limi
     """Exactly ``iterations`` undamped rounds from 1/N; 0 returns the uniform ranks."""
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    return run_rank_rounds(spark, edges, init_ranks(edges).select("id", "rank"), iterations,
-                           hot_limit=hot_limit, trace=trace)
+    return run_rank_rounds(spark, edges, None, iterations, hot_limit=hot_limit, trace=trace)
