@@ -39,13 +39,17 @@ def pinned_plan(spark: SparkSession):
     the cached edges stay co-partitioned across rounds. Automatic broadcasts
     are switched off as well, because size estimates of checkpointed state are
     unreliable: every broadcast inside the loop is an explicit hint on a side
-    whose row count was checked. The previous settings are restored on exit.
+    whose row count was checked. The shuffle partition count is set to the
+    run's partition count by :func:`layout_edges`, so every exchange of the
+    loop lines up with the cached edges. The previous settings are restored
+    on exit.
     """
     keys = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    saved = {key: spark.conf.get(key, None) for key in keys}
+    # The loop's partition count is pinned later by layout_edges; restore it too.
+    saved = {key: spark.conf.get(key, None) for key in [*keys, "spark.sql.shuffle.partitions"]}
     for key, value in keys.items():
         spark.conf.set(key, value)
     try:
@@ -58,6 +62,18 @@ def pinned_plan(spark: SparkSession):
                 spark.conf.set(key, value)
 
 
+# Edge rows per partition a round is sized for (about 100 MB of cached edges).
+EDGE_ROWS_PER_PARTITION = 4_000_000
+
+
+def run_partitions(spark: SparkSession, edge_count: int) -> int:
+    """Partitions for one run: enough for the edges, at least the cluster's
+    parallelism, at most the session's shuffle partition count."""
+    wanted = math.ceil(edge_count / EDGE_ROWS_PER_PARTITION)
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, min(session_partitions(spark), max(floor, wanted)))
+
+
 @dataclass
 class EdgeLayout:
     """Edges split into co-partitioned ordinary edges and evenly spread hot edges."""
@@ -114,7 +130,6 @@ def layout_edges(
     With ``keep_degrees`` the cached (src, out_degree) table stays available
     as ``degrees`` until :meth:`EdgeLayout.release`.
     """
-    parts = partitions or session_partitions(spark)
     flat = edges.select("src", "dst", *columns)
     # One pass gives the out-degrees; the edge count and the largest degree
     # come from the small cached degree table, not from another scan.
@@ -122,6 +137,8 @@ def layout_edges(
     degrees.persist(StorageLevel.MEMORY_AND_DISK)
     totals = degrees.agg(F.sum("out_degree").alias("edges"), F.max("out_degree").alias("top")).first()
     edge_count = int(totals["edges"] or 0)
+    parts = partitions or run_partitions(spark, edge_count)
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     limit = hot_limit if hot_limit is not None else max(math.ceil(edge_count / parts), 1)
     cached: list = []
     hot = None

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import layout_edges, pinned_plan
 from edgeloom.operators.graph import vertex_degrees
-from edgeloom.session import RoundStore, partitions
+from edgeloom.session import RoundStore
 
 
 def init_ranks(edges: DataFrame) -> DataFrame:
@@ -106,8 +106,8 @@ def run_rank_rounds(
     if rounds < 0:
         raise ValueError("rounds must be >= 0")
     with pinned_plan(spark):
-        parts = partitions(spark)
-        layout = layout_edges(spark, edges, (), hot_limit=hot_limit, partitions=parts, keep_degrees=True)
+        layout = layout_edges(spark, edges, (), hot_limit=hot_limit, keep_degrees=True)
+        parts = layout.partitions
         try:
             none = F.lit(None).cast("double")
             rows = layout.degrees.select(F.col("src").alias("id"), F.col("out_degree").cast("long"), none.alias("rank"))
