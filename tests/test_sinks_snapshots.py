@@ -109,6 +109,7 @@ def test_text_job_fails_before_writing(spark, scratch):
 
 def test_file_jobs_read_text_and_write_sorted_lines(spark, scratch):
     infile = os.path.join(scratch, "graph.txt")
+    # A made-up edge file for the test.
     with open(infile, "w") as handle:
         handle.write("1 2 7\n\n  1\t3  2 3 2 3\r\n2 4 1 3 4 9\n4 5 2\n6 1 4\n")
     out = os.path.join(scratch, "sp")
