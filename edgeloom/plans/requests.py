@@ -1,10 +1,13 @@
 """Route requests: validate them, then answer all of them in one batched run.
 
-Every distinct (source, max_hops) pair becomes one search; all searches run
-side by side in the same rounds, keyed by a run id, so a thousand requests
-cost one loop rather than a thousand. A bounded search stops sending offers
-after its own hop limit; unbounded ones run until nothing changes. Repeated
-requests share a search but each keeps its own answer rows.
+A request bounded by k hops is answered by the state after exactly k rounds,
+which is the same for every search from that source, so each distinct source
+runs one search: unbounded if any of its requests is, else up to its largest
+bound. All searches run side by side in the same rounds, keyed by source.
+After each round that some request names as its bound, the states of the
+sources asking for it are saved as that bound's answer; a search that settled
+earlier answers every later bound with its final state. Repeated requests
+share a search but each keeps its own answer rows.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import vertex_count
 from edgeloom.operators.paths import run_rounds
+from edgeloom.session import work_dir
 
 
 def validate_requests(requests: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,34 +59,78 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("source").isNotNull() & (F.col("max_hops").isNull() | (F.col("max_hops") >= 0)))
 
 
-def request_paths(spark: SparkSession, requests: DataFrame, edges: DataFrame) -> DataFrame:
-    """request_id, id, distance, prev for every valid request and each vertex it reaches."""
-    valid = valid_requests(requests)
-    runs = valid.select(F.col("source").alias("run_source"), "max_hops").distinct()
-    starts = runs.join(
-        edges.select("src").distinct(), runs["run_source"] == F.col("src"), "left_semi"
+def request_paths(spark: SparkSession, requests: DataFrame, edges: DataFrame,
+                  snapshot_folder: str | None = None) -> DataFrame:
+    """request_id, id, distance, prev for every valid request and each vertex it reaches.
+
+    ``snapshot_folder`` (default: a new folder below the checkpoint folder)
+    receives the per-bound answers written during the run.
+    """
+    valid = valid_requests(requests).select("request_id", "source", "max_hops")
+    searches = valid.groupBy(F.col("source").alias("run_source")).agg(
+        F.when(F.count_if(F.col("max_hops").isNull()) > 0, F.lit(None)).otherwise(F.max("max_hops"))
+        .cast("int").alias("run_bound")
+    )
+    starts = searches.join(
+        edges.select("src").distinct(), searches["run_source"] == F.col("src"), "left_semi"
     ).select(
         "run_source",
-        "max_hops",
+        "run_bound",
         F.col("run_source").alias("id"),
         F.lit(0).cast("long").alias("distance"),
         F.lit(0).alias("hops"),
         F.col("run_source").alias("prev"),
     )
+    # Bounds some request names below its search's own bound: (source, k) pairs, a handful per source.
+    wanted = (
+        valid.join(searches, valid["source"] == searches["run_source"])
+        .where(F.col("max_hops").isNotNull() & (F.col("run_bound").isNull() | (F.col("max_hops") < F.col("run_bound"))))
+        .select("run_source", F.col("max_hops").alias("k"))
+        .distinct()
+    )
+    wanted.persist()
+    bounds = sorted({int(r["k"]) for r in wanted.select("k").distinct().collect()})
+    folder = snapshot_folder or work_dir(spark, "request-bounds")
+
+    def save(round_no: int, state: DataFrame) -> None:
+        if round_no in bounds:
+            asked = wanted.where(F.col("k") == round_no).select("run_source")
+            state.join(asked, "run_source", "left_semi").select(
+                "run_source", F.lit(round_no).alias("k"), "id", "distance", "prev"
+            ).write.mode("append").parquet(folder)
 
     def count_vertices() -> int:
         return int(vertex_count(edges).first()["n"])
 
     run = run_rounds(
-        spark, edges, starts, keys=("run_source", "max_hops"), bound="max_hops", fail_round=count_vertices
+        spark, edges, starts, keys=("run_source", "run_bound"), bound="run_bound",
+        fail_round=count_vertices, on_round=save,
+    )
+    snapshot_schema = "run_source long, k int, id long, distance long, prev long"
+    saved = spark.read.schema(snapshot_schema).parquet(folder) if bounds and _exists(spark, folder) else \
+        spark.createDataFrame([], snapshot_schema)
+    start_rows = starts.select("run_source", F.lit(0).alias("k"), "id", "distance", "prev")
+    by_bound = saved.unionByName(start_rows)
+    answered_bounds = by_bound.select("run_source", "k").distinct()
+    final = run.state.select("run_source", "id", "distance", "prev")
+    from_snapshots = valid.join(
+        by_bound, (valid["source"] == by_bound["run_source"]) & (valid["max_hops"] == by_bound["k"])
+    ).select("request_id", "id", "distance", "prev")
+    needs_final = valid.join(
+        answered_bounds,
+        (valid["source"] == answered_bounds["run_source"]) & (valid["max_hops"] == answered_bounds["k"]),
+        "left_anti",
     )
-    answers = run.state.withColumnRenamed("max_hops", "run_hops")
-    matched = valid.join(
-        answers,
-        (valid["source"] == answers["run_source"]) & valid["max_hops"].eqNullSafe(answers["run_hops"]),
-        "inner",
+    from_final = needs_final.join(final, needs_final["source"] == final["run_source"]).select(
+        "request_id", "id", "distance", "prev"
     )
-    return matched.select("request_id", "id", "distance", "prev")
+    return from_snapshots.unionByName(from_final)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def request_summary(requests: DataFrame, answers: DataFrame) -> DataFrame:

@@ -45,3 +45,20 @@ def test_small_tables(spark, tables_dir, name):
 def test_odd_tables(spark, name):
     """Nulls, repeated rows and repeated keys."""
     compare(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), name)
+
+
+def test_route_requests_match_per_request_reference(spark, tables_dir):
+    """Every valid request against its own recursive reference search."""
+    con = duck(tables_dir)
+    got = {}
+    for r in queries.route_request_paths_query(spark, tables_dir).collect():
+        got.setdefault(r["request_id"], set()).add((r["id"], r["distance"], r["prev"]))
+    requests = con.execute("SELECT request_id, source, max_hops FROM route_requests").fetchall()
+    for request_id, source, max_hops in requests:
+        if source is None or (max_hops is not None and max_hops < 0):
+            assert request_id not in got
+            continue
+        rounds = 80 if max_hops is None else max_hops
+        sql = f"SELECT id, distance, prev FROM ({reference_sql.paths_after(rounds, source)})"
+        want = set(con.execute(sql).fetchall())
+        assert got.get(request_id, set()) == want, request_id
