@@ -173,3 +173,25 @@ def top_out_degree(edges: DataFrame, k: int = 20) -> DataFrame:
         .where(~F.col("is_total"))
         .select("position", "id", "out_degree", (F.col("out_degree") / F.col("total")).alias("share"))
     )
+
+
+def edge_growth_by_day(edges: DataFrame) -> DataFrame:
+    """Per UTC day of ``observed_at``: edges observed, and vertices first seen that day.
+
+    Rows without an observation time are left out. A vertex counts on the
+    first day any of its edges (as source or destination) was observed.
+    """
+    timed = edges.where(F.col("observed_at").isNotNull()).select(
+        "src", "dst", F.to_date("observed_at").alias("day")
+    )
+    per_day = timed.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("edges"))
+    first_seen = (
+        timed.select(F.explode(F.array("src", "dst")).alias("id"), "day")
+        .groupBy("id")
+        .agg(F.min("day").alias("day"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).cast("long").alias("new_vertices"))
+    )
+    return per_day.join(first_seen, "day", "left_outer").select(
+        "day", "edges", F.coalesce("new_vertices", F.lit(0)).cast("long").alias("new_vertices")
+    )

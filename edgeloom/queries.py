@@ -102,6 +102,11 @@ def top_out_degree_query(spark, tables_dir):
     return graph.top_out_degree(_unweighted(spark, tables_dir), 20)
 
 
+def edge_growth_by_day_query(spark, tables_dir):
+    """Edges and newly seen vertices per UTC day, to size daily incremental runs."""
+    return graph.edge_growth_by_day(table(spark, tables_dir, "links"))
+
+
 def approx_vertex_count_query(spark, tables_dir):
     return sketches.approx_vertex_count(_unweighted(spark, tables_dir))
 

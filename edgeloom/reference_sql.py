@@ -68,6 +68,16 @@ FROM (SELECT src, count(*) AS n FROM links GROUP BY src)
 ORDER BY n DESC, src ASC LIMIT 20
 """
 
+EDGE_GROWTH_BY_DAY_SQL = """
+WITH timed AS (SELECT src, dst, CAST(observed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM links
+               WHERE observed_at IS NOT NULL),
+firsts AS (SELECT id, min(day) AS day FROM (SELECT src AS id, day FROM timed UNION ALL SELECT dst, day FROM timed)
+           GROUP BY id)
+SELECT d.day, d.edges, coalesce(f.n, 0)::BIGINT AS new_vertices
+FROM (SELECT day, count(*)::BIGINT AS edges FROM timed GROUP BY day) d
+LEFT JOIN (SELECT day, count(*) AS n FROM firsts GROUP BY day) f ON f.day = d.day
+"""
+
 INIT_DISTANCES_SQL = """
 SELECT DISTINCT src AS id,
   CASE WHEN src = 1 THEN 0::BIGINT END AS distance,
@@ -181,6 +191,7 @@ ALL = {
     "parallel_edges": PARALLEL_EDGES_SQL,
     "out_degree_distribution": OUT_DEGREE_DISTRIBUTION_SQL,
     "top_out_degree": TOP_OUT_DEGREE_SQL,
+    "edge_growth_by_day": EDGE_GROWTH_BY_DAY_SQL,
     "init_distances": INIT_DISTANCES_SQL,
     "clean_path_snapshot": CLEAN_PATH_SNAPSHOT_SQL,
     "reachable": REACHABLE_SQL,
