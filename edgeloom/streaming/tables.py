@@ -70,11 +70,57 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-def _read(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table)
+def _children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    found = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def _compacted(table: str) -> str:
+    return f"{table.rstrip('/')}.compacted"
+
+
+def _read(spark: SparkSession, table: str, through: int | None = None) -> DataFrame:
+    """The table's partial rows: the newest compacted base plus every later batch.
+
+    With ``through``, batches after it are left out, so a compaction never
+    folds in a batch that a running stream writes meanwhile.
+    """
+    bases = _children(spark, _compacted(table), "upto=")
+    batches = spark.read.parquet(table)
+    if through is not None:
+        batches = batches.where(F.col("batch_id") <= through)
+    if not bases:
+        return batches.drop("batch_id")
+    upto = bases[-1]
+    base = spark.read.parquet(f"{_compacted(table)}/upto={upto}")
+    # batch_id is a partition column, so the filter prunes whole batch folders.
+    newer = batches.where(F.col("batch_id") > upto).drop("batch_id")
+    return base.unionByName(newer)
+
+
+def compact(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame]) -> int:
+    """Fold every batch written so far into a new base, so reads stop growing with history.
+
+    ``merge`` combines partial rows into partial rows of the same shape (the
+    keyed sums, minima, maxima or list concatenations of the table). The base
+    goes to a new ``upto=N`` folder beside the table; nothing is deleted, and
+    readers switch to it once it is complete. Returns N, the last batch folded.
+    """
+    written = _children(spark, table, "batch_id=")
+    if not written:
+        return -1
+    upto = written[-1]
+    merge(_read(spark, table, through=upto)).write.mode("errorifexists").parquet(f"{_compacted(table)}/upto={upto}")
+    return upto
 
 
 # --- edge ingestion --------------------------------------------------------
@@ -101,7 +147,7 @@ def ingest_edges(spark: SparkSession, lines_path: str, edges_table: str, quarant
 
 def ingested_edges(spark: SparkSession, edges_table: str) -> DataFrame:
     """line_id, position, src, dst, weight of every ingested triple."""
-    return _read(spark, edges_table).select("line_id", "position", "src", "dst", "weight")
+    return spark.read.parquet(edges_table).select("line_id", "position", "src", "dst", "weight")
 
 
 # --- out-degrees -----------------------------------------------------------
@@ -116,9 +162,13 @@ def maintain_out_degrees(spark: SparkSession, links_path: str, table: str, check
     run_stream(spark, links_path, checkpoint, _batch_writer(table, out_degree_partials), max_files_per_trigger)
 
 
+def merge_out_degrees(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.sum("out_degree").cast("long").alias("out_degree"))
+
+
 def out_degree_table(spark: SparkSession, table: str) -> DataFrame:
     """id, out_degree merged over all batches."""
-    return _read(spark, table).groupBy("id").agg(F.sum("out_degree").cast("long").alias("out_degree"))
+    return merge_out_degrees(_read(spark, table))
 
 
 # --- first and last sighting ------------------------------------------------
@@ -138,15 +188,19 @@ def maintain_sightings(spark: SparkSession, links_path: str, table: str, checkpo
     run_stream(spark, links_path, checkpoint, _batch_writer(table, sighting_partials), max_files_per_trigger)
 
 
-def sighting_table(spark: SparkSession, table: str) -> DataFrame:
-    """id, first_seen, last_seen, edges merged over all batches (late rows lower first_seen)."""
-    return _read(spark, table).groupBy("id").agg(
+def merge_sightings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("edges").cast("long").alias("edges"),
     )
 
 
+def sighting_table(spark: SparkSession, table: str) -> DataFrame:
+    """id, first_seen, last_seen, edges merged over all batches (late rows lower first_seen)."""
+    return merge_sightings(_read(spark, table))
+
+
 # --- weighted adjacency ------------------------------------------------------
 
 
@@ -159,11 +213,13 @@ def maintain_adjacency(spark: SparkSession, links_path: str, table: str, checkpo
     run_stream(spark, links_path, checkpoint, _batch_writer(table, adjacency_partials), max_files_per_trigger)
 
 
+def merge_adjacency(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("neighbors"))).alias("neighbors"))
+
+
 def adjacency_table(spark: SparkSession, table: str) -> DataFrame:
     """id, neighbors: every batch's entries of a source merged and sorted by (dst, weight)."""
-    return _read(spark, table).groupBy("id").agg(
-        F.sort_array(F.flatten(F.collect_list("neighbors"))).alias("neighbors")
-    )
+    return merge_adjacency(_read(spark, table))
 
 
 # --- hourly activity -----------------------------------------------------------
@@ -182,6 +238,12 @@ def maintain_hourly_counts(spark: SparkSession, links_path: str, table: str, che
     run_stream(spark, links_path, checkpoint, _batch_writer(table, hourly_partials), max_files_per_trigger)
 
 
+def merge_hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "src").agg(
+        F.sum("edges").cast("long").alias("edges"), F.sum("total_weight").cast("long").alias("total_weight")
+    )
+
+
 def hourly_table(spark: SparkSession, table: str, finished_before=None) -> DataFrame:
     """window_start, edges, sources, total_weight per UTC hour.
 
@@ -189,9 +251,7 @@ def hourly_table(spark: SparkSession, table: str, finished_before=None) -> DataF
     partial is keyed by (hour, source). ``finished_before`` (a timestamp)
     keeps only hours that end at or before it, e.g. the stream's watermark.
     """
-    merged = _read(spark, table).groupBy("window_start", "src").agg(
-        F.sum("edges").alias("edges"), F.sum("total_weight").alias("total_weight")
-    )
+    merged = merge_hourly(_read(spark, table))
     hours = merged.groupBy("window_start").agg(
         F.sum("edges").cast("long").alias("edges"),
         F.count(F.lit(1)).cast("long").alias("sources"),

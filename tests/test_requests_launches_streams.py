@@ -101,3 +101,21 @@ def test_stream_tables_match_batch_and_survive_restart(spark, scratch):
     streams.maintain_hourly_counts(spark, folder, hours, hours_ckpt, max_files_per_trigger=1)
     hourly = streams.hourly_table(spark, hours).collect()
     assert sum(r["edges"] for r in hourly) == sum(1 for r in rows if r[3] is not None)
+
+
+def test_compaction_keeps_results_and_later_batches(spark, scratch):
+    from datetime import datetime
+
+    t0 = datetime(2026, 1, 1)
+    first = [(i % 5, i % 7, 1, t0) for i in range(50)]
+    folder, df1 = _split_links(spark, scratch, first, 2)
+    table, checkpoint = os.path.join(scratch, "deg"), os.path.join(scratch, "ckpt")
+    streams.maintain_out_degrees(spark, folder, table, checkpoint, max_files_per_trigger=1)
+    assert streams.compact(spark, table, streams.merge_out_degrees) >= 0
+    more = spark.createDataFrame([(9, 1, 1, t0), (1, 9, 1, t0)], "src long, dst long, weight long, observed_at timestamp")
+    more.write.mode("append").parquet(folder)
+    streams.maintain_out_degrees(spark, folder, table, checkpoint, max_files_per_trigger=1)
+    want = sorted(map(tuple, graph.out_degrees(df1.unionByName(more)).collect()))
+    assert sorted(map(tuple, streams.out_degree_table(spark, table).collect())) == want
+    streams.compact(spark, table, streams.merge_out_degrees)
+    assert sorted(map(tuple, streams.out_degree_table(spark, table).collect())) == want
