@@ -23,21 +23,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edgeloom.operators.edges import EdgeLayout, layout_edges, pinned_plan
 from edgeloom.session import RoundStore, cut_lineage
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("distance", T.LongType()),
-        T.StructField("hops", T.IntegerType()),
-        T.StructField("prev", T.LongType()),
-    ]
-)
-
-
 class NegativeCycleError(RuntimeError):
     """Raised when rows still change in the round that proves a negative cycle."""
 

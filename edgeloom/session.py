@@ -60,25 +60,6 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_row_limit(spark: SparkSession, row_bytes: int = 64) -> int:
-    """Largest row count this session would broadcast, from its byte threshold."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    limit = _parse_bytes(raw)
-    if limit <= 0:
-        return 0
-    return max(limit // row_bytes, 0)
-
-
-def _parse_bytes(raw: str) -> int:
-    text = str(raw).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-             "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(text[: -len(suffix)]) * units[suffix]
-    return int(text)
-
-
 class RoundStore:
     """Materialises the state of each round of an iterative job.
 
