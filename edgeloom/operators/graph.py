@@ -44,17 +44,13 @@ def vertex_count(edges: DataFrame) -> DataFrame:
 
 
 def dangling_vertices(edges: DataFrame) -> DataFrame:
-    """Destinations that are never a source."""
-    dsts = edges.select(F.col("dst").alias("id")).distinct()
-    srcs = edges.select(F.col("src").alias("id")).distinct()
-    return dsts.join(srcs, "id", "left_anti")
+    """Destinations that are never a source (one partial aggregate over both endpoints)."""
+    return vertex_degrees(edges).where(F.col("out_degree") == 0).select("id")
 
 
 def root_vertices(edges: DataFrame) -> DataFrame:
     """Sources that are never a destination, with their out-degree."""
-    outs = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("out_degree"))
-    dsts = edges.select(F.col("dst").alias("id")).distinct()
-    return outs.join(dsts, "id", "left_anti")
+    return vertex_degrees(edges).where(F.col("in_degree") == 0).select("id", "out_degree")
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
@@ -70,14 +66,21 @@ def in_degrees(edges: DataFrame) -> DataFrame:
 def adjacency(edges: DataFrame) -> DataFrame:
     """Destinations per vertex, duplicates kept and sorted; [] for dangling vertices.
 
-    A vertex's list is one row, so a hub's list is as long as its out-degree;
-    the iterative operators never build lists and work on flat edges instead.
+    Each edge contributes its destination to its source's list and an empty
+    entry to its destination, so one grouping yields every vertex, dangling
+    ones with an empty list. A vertex's list is one row, so a hub's list is as
+    long as its out-degree; the iterative operators never build lists and work
+    on flat edges instead.
     """
-    lists = edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
-    dangling = dangling_vertices(edges).select(
-        "id", F.array().cast("array<bigint>").alias("neighbors")
-    )
-    return lists.unionByName(dangling)
+    entries = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.col("dst").alias("to")),
+                F.struct(F.col("dst").alias("id"), F.lit(None).cast("long").alias("to")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return entries.groupBy("id").agg(F.sort_array(F.collect_list("to")).alias("neighbors"))
 
 
 def weighted_adjacency(edges: DataFrame) -> DataFrame:
