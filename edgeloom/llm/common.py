@@ -79,6 +79,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+MARKS = 1 << 20
+
+
+def perhaps_in(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Adds ``_perhaps``: false only if no row of ``ids`` (one column) equals ``column``.
+
+    It tells ids apart by a hash with ``MARKS`` values, so at most so many rows
+    are broadcast, and wide rows that a join can't need are never shuffled.
+    """
+    marks = ids.select(F.pmod(F.xxhash64(ids.columns[0]), F.lit(MARKS)).alias("_mark")).distinct().withColumn("_perhaps", F.lit(True))
+    marked = df.withColumn("_mark", F.pmod(F.xxhash64(column), F.lit(MARKS))).join(F.broadcast(marks), "_mark", "left")
+    return marked.drop("_mark").withColumn("_perhaps", F.coalesce("_perhaps", F.lit(False)))
+
+
 def map_batches(df: DataFrame, schema: str, function: Callable[[dict], Iterable[tuple]], step: int = 1000) -> DataFrame:
     """Apply ``function`` to the columns of at most ``step`` rows at a time; it yields output rows."""
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.common import arrow_types, as_batch, hash_words, map_batches, sorted_groups, stored, table, window_hashes, words_of
+from edgeloom.llm.common import arrow_types, as_batch, hash_words, map_batches, perhaps_in, sorted_groups, stored, table, window_hashes, words_of
 from edgeloom.llm.components import Union, components
 
 MISSED = 1e-9
@@ -164,7 +164,8 @@ def joined(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (
-        sets.select("row", "elements").join(near, F.col("row") == F.col("id")).join(stored(blocks, "blocks"), "component")
+        perhaps_in(sets.select("row", "elements"), "row", near.select("id")).where("_perhaps")
+        .join(near.hint("merge"), F.col("row") == F.col("id")).join(stored(blocks, "blocks"), "component")
         .withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))))
         .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "row", "elements")
@@ -193,7 +194,9 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rows = stored(docs.select(F.struct(*docs.columns).alias("kept"), F.monotonically_increasing_id().alias("row")), "numbered-texts")
     groups = joined(rows.select("row", "kept.text"), size, percent)
     copies = stored(groups.where("row != component").select("row"), "copies")
-    return rows.join(copies, "row", "left_anti").select("kept.*")
+    checked = perhaps_in(rows, "row", copies)
+    alone = checked.where("not _perhaps").select("kept.*")
+    return alone.union(checked.where("_perhaps").join(copies.hint("merge"), "row", "left_anti").select("kept.*"))
 
 
 def near_copies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
