@@ -80,12 +80,12 @@ class NgramModel:
     weight: float  # of all words' counts as the filter gives them
     unseen: float  # probability of a word that the corpus lacks
 
-    def counts(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """The count of each key, found by probing one step after the other until one is missing."""
+    def steps(self, keys: np.ndarray, order: int, first: int, last: int) -> np.ndarray:
+        """The highest step of each key, found by probing one step after the other from ``first`` until one is missing."""
         own = (keys >> np.uint64(65 - self.starts.shape[1].bit_length())).astype(np.int64)
         start, bits = (x[order - 1][own].astype(np.uint64) * np.uint64(8) for x in (self.starts, self.sizes))
-        found, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for step in range(1, len(STEPS)):
+        found, left = np.full(len(keys), first - 1), np.arange(len(keys))
+        for step in range(first, last + 1):
             a, b = seeds(keys[left], step)
             here = np.arange(len(left))
             for probe in range(PROBES):
@@ -95,6 +95,14 @@ class NgramModel:
             if not len(left):
                 break
             found[left] = step
+        return found
+
+    def counts(self, keys: np.ndarray, order: int) -> np.ndarray:
+        """The count of each key. Keys past the second step are frequent, so each of them is probed once however often it occurs."""
+        found = self.steps(keys, order, 1, 2)
+        more = np.flatnonzero(found == 2)
+        distinct, at = np.unique(keys[more], return_inverse=True)
+        found[more] = self.steps(distinct, order, 3, len(STEPS) - 1)[at]
         return VALUES[found]
 
     def log10(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -103,9 +111,9 @@ class NgramModel:
         A word alone has its share of all counts, less the mass of unseen
         words, which count as one word. A pair's count is smoothed by it.
         """
-        distinct, at = np.unique(np.concatenate([words, before]), return_inverse=True)
+        distinct = np.unique(np.append(words, START))
         alone = self.counts(distinct, 1)
-        of_word, of_before = alone[at[: len(words)]], alone[at[len(words) :]]
+        of_word, of_before = (alone[np.searchsorted(distinct, x)] for x in (words, before))
         single = np.where(of_word > 0, (1 - self.unseen) * of_word / self.weight, self.unseen)
         pair = np.minimum(self.counts(pair_keys(before, words), 2), of_before)
         lean = FIXED_WEIGHT + SHARE * of_before
@@ -199,8 +207,8 @@ def commonest(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
         if held > limit:
             break
         least = 1 << row["size"]
-    top = words.where(F.col("n") >= least).toPandas().sort_values("word")
-    return top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    top = words.where(F.col("n") >= least).toArrow().sort_by("word")
+    return top["word"].to_numpy(), top["n"].to_numpy()
 
 
 def score(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
