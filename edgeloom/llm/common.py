@@ -19,7 +19,7 @@ MIX_A, MIX_B, MIX_C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4
 class Memo(dict):
     """A bounded per-worker memo: ``memo[key]`` computes a missing value, and a full memo starts afresh."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 150_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -30,7 +30,7 @@ class Memo(dict):
         return value
 
 
-_word_hashes = Memo(xxhash.xxh64_intdigest, 1_000_000)
+_word_hashes = Memo(xxhash.xxh64_intdigest, 300_000)
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:

@@ -16,7 +16,7 @@ REACH = 2
 HIDDEN = 16
 SAMPLE_PER_CLASS = 3000
 
-_buckets = Memo(lambda token: xxhash.xxh32_intdigest(token) % BUCKETS, 500_000)
+_buckets = Memo(lambda token: xxhash.xxh32_intdigest(token) % BUCKETS, 200_000)
 _rng = np.random.default_rng(11)
 #: Each bucket's index vector has two entries, 1 or -1, at these places.
 PLACES, SIGNS = _rng.integers(0, DIM, (2, BUCKETS)), _rng.choice([-1.0, 1.0], (2, BUCKETS))

@@ -20,7 +20,7 @@ LEAST_RATIO = -0.25
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
-_hashes = Memo(xxhash.xxh64_intdigest, 500_000)
+_hashes = Memo(xxhash.xxh64_intdigest, 200_000)
 
 
 def features(text: str | None) -> np.ndarray:

@@ -32,7 +32,7 @@ def _word_code(word: str) -> int:
     return sum((xxhash.xxh32_intdigest(p) % BUCKETS) << (16 * k) for k, p in enumerate(parts)) | _LANGUAGE_OF.get(word, 0) << 48
 
 
-_codes = Memo(_word_code, 500_000)
+_codes = Memo(_word_code, 200_000)
 
 
 def word_codes(text: str | None) -> np.ndarray:
