@@ -68,10 +68,10 @@ EDGE_ROWS_PER_PARTITION = 4_000_000
 
 def run_partitions(spark: SparkSession, edge_count: int) -> int:
     """Partitions for one run: enough for the edges, at least the cluster's
-    parallelism, at most the session's shuffle partition count."""
+    parallelism or the session's shuffle partition count, whichever is less."""
     wanted = math.ceil(edge_count / EDGE_ROWS_PER_PARTITION)
     floor = spark.sparkContext.defaultParallelism
-    return max(1, min(session_partitions(spark), max(floor, wanted)))
+    return max(1, wanted, min(session_partitions(spark), floor))
 
 
 @dataclass

@@ -185,7 +185,7 @@ def edge_growth_by_day(edges: DataFrame) -> DataFrame:
     first day any of its edges (as source or destination) was observed.
     """
     timed = edges.where(F.col("observed_at").isNotNull()).select(
-        "src", "dst", F.to_date("observed_at").alias("day")
+        "src", "dst", F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / 86400).cast("int")).alias("day")
     )
     per_day = timed.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("edges"))
     first_seen = (

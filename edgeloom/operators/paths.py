@@ -199,6 +199,7 @@ def run_rounds(
     bound: str | None = None,
     hot_limit: int | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
+    round_limit: int | None = None,
 ) -> PathRun:
     """Run path rounds from ``start`` until nothing changes or ``max_rounds``.
 
@@ -211,7 +212,8 @@ def run_rounds(
     ``fail_round`` is the round number in which any change proves a negative
     cycle (the vertex count for a single search); it may be a callable so the
     count is only computed when a run gets that far. ``on_round`` receives
-    each round's state in the public shape, for saving snapshots.
+    each round's state in the public shape, for saving snapshots. A run that
+    isn't done after ``round_limit`` rounds fails with :class:`RoundLimitError`.
     """
     if max_rounds is not None and max_rounds < 0:
         raise ValueError("max_rounds must be >= 0")
@@ -220,12 +222,12 @@ def run_rounds(
     with pinned_plan(spark):
         layout = layout_edges(spark, edges, ("weight",), hot_limit=hot_limit)
         try:
-            return _loop(spark, layout, RoundStore(), start, max_rounds, fail_round, keys, payload, bound, on_round)
+            return _loop(spark, layout, RoundStore(), start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit)
         finally:
             layout.release()
 
 
-def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_round, keys, payload, bound, on_round) -> PathRun:
+def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit=None) -> PathRun:
     parts = layout.partitions
     packed = _packed(start, keys, payload, 1)
     # Resolve repeated start rows to one per vertex, hash-partitioned on id.
@@ -255,7 +257,7 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
                 F.count(F.lit(1)).alias("reached"),
                 F.count_if(changed).alias("improved"),
                 F.count_if(still).alias("active"),
-                F.sum("best.distance").alias("total_distance"),
+                F.sum(F.col("best.distance").cast("decimal(38,0)")).alias("total_distance"),
             ],
         )
         state = new_state
@@ -278,8 +280,8 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
                     f"round {round_no} still changed {stats['improved']} rows: negative cycle"
                 )
         active = int(metrics["active"]) > 0
-    if max_rounds is None and active:
-        raise RoundLimitError("run stopped before convergence")
+        if active and round_limit is not None and round_no >= round_limit and (max_rounds is None or round_no < max_rounds):
+            raise RoundLimitError(f"not done after {round_no} rounds")
     return PathRun(_unpacked(state, keys, payload), progress)
 
 
@@ -290,9 +292,12 @@ def shortest_paths(
     max_hops: int | None = None,
     *,
     hot_limit: int | None = None,
+    round_limit: int | None = None,
 ) -> PathRun:
     """Paths from ``source``: ``max_hops`` rounds, or until converged when None.
 
+    ``round_limit`` stops a run that takes more rounds, with :class:`RoundLimitError`.
+
     A converged run fails with :class:`NegativeCycleError` if round N (the
     vertex count) still changes a row.
     """
@@ -304,4 +309,4 @@ def shortest_paths(
         return int(vertex_count(edges).first()["n"])
 
     fail = count_vertices if max_hops is None else None
-    return run_rounds(spark, edges, start, max_rounds=max_hops, fail_round=fail, hot_limit=hot_limit)
+    return run_rounds(spark, edges, start, max_rounds=max_hops, fail_round=fail, hot_limit=hot_limit, round_limit=round_limit)

@@ -107,7 +107,6 @@ def run_rank_rounds(
         raise ValueError("rounds must be >= 0")
     with pinned_plan(spark):
         layout = layout_edges(spark, edges, (), hot_limit=hot_limit, keep_degrees=True)
-        parts = layout.partitions
         try:
             none = F.lit(None).cast("double")
             rows = layout.degrees.select(F.col("src").alias("id"), F.col("out_degree").cast("long"), none.alias("rank"))
@@ -115,9 +114,9 @@ def run_rank_rounds(
             if start is not None:
                 rows = rows.unionByName(start.select("id", F.lit(0).cast("long").alias("out_degree"), F.col("rank").cast("double")))
             store = RoundStore()
-            # One row per vertex, hash-partitioned on id; the same job counts N.
+            # One row per vertex, combined before the only shuffle and hash-partitioned on id; the same job counts N.
             state, counted = store.keep(
-                rows.repartition(parts, "id").groupBy("id").agg(F.max("out_degree").alias("out_degree"), F.max("rank").alias("rank"))
+                rows.groupBy("id").agg(F.max("out_degree").alias("out_degree"), F.max("rank").alias("rank"))
             )
             n = int(counted["rows"])
             initial = F.lit(1.0 / n) if (start is None and n) else F.coalesce(F.col("rank"), F.lit(0.0))

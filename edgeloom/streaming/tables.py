@@ -16,6 +16,7 @@ map-side combine, so a hot vertex costs one row per batch, not one per edge.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,18 +71,24 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-def _children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def _children(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folders of ``path`` named ``prefix`` and a number, by that number, if their writer finished them.
+
+    A name may go on after a dot: a later attempt at the same number.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(hadoop_path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            found.append(int(name[len(prefix):]))
-    return sorted(found)
+        number = name[len(prefix):].partition(".")[0]
+        done = status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if done and name.startswith(prefix) and number.isdigit():
+            found[int(number)] = name
+    return dict(sorted(found.items()))
 
 
 def _compacted(table: str) -> str:
@@ -100,8 +107,8 @@ def _read(spark: SparkSession, table: str, through: int | None = None) -> DataFr
         batches = batches.where(F.col("batch_id") <= through)
     if not bases:
         return batches.drop("batch_id")
-    upto = bases[-1]
-    base = spark.read.parquet(f"{_compacted(table)}/upto={upto}")
+    upto = max(bases)
+    base = spark.read.option("basePath", f"{_compacted(table)}/{bases[upto]}").parquet(f"{_compacted(table)}/{bases[upto]}")
     # batch_id is a partition column, so the filter prunes whole batch folders.
     newer = batches.where(F.col("batch_id") > upto).drop("batch_id")
     return base.unionByName(newer)
@@ -114,12 +121,16 @@ def compact(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFr
     keyed sums, minima, maxima or list concatenations of the table). The base
     goes to a new ``upto=N`` folder beside the table; nothing is deleted, and
     readers switch to it once it is complete. Returns N, the last batch folded.
+
+    Only batches before the first unfinished one are folded in. Without new
+    ones nothing is written, and a base left unfinished is passed over.
     """
-    written = _children(spark, table, "batch_id=")
-    if not written:
-        return -1
-    upto = written[-1]
-    merge(_read(spark, table, through=upto)).write.mode("errorifexists").parquet(f"{_compacted(table)}/upto={upto}")
+    written, newest = _children(spark, table, "batch_id="), max(_children(spark, _compacted(table), "upto="), default=-1)
+    upto = newest
+    while upto + 1 in written:
+        upto += 1
+    if upto > newest:
+        merge(_read(spark, table, through=upto)).write.parquet(f"{_compacted(table)}/upto={upto}.{uuid.uuid4().hex[:12]}")
     return upto
 
 
@@ -227,7 +238,7 @@ def adjacency_table(spark: SparkSession, table: str) -> DataFrame:
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
     timed = batch.where(F.col("observed_at").isNotNull())
-    return timed.groupBy(F.date_trunc("hour", "observed_at").alias("window_start"), "src").agg(
+    return timed.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("observed_at") / 3600) * 3600).alias("window_start"), "src").agg(
         F.count(F.lit(1)).cast("long").alias("edges"),
         F.sum("weight").cast("long").alias("total_weight"),
     )
