@@ -54,7 +54,7 @@ class PieceTable:
         self.words = re.compile(next(split for crossing, split in SPLITS if not any(re.search(crossing, p) for p in self.ids)))
         self.adjacent = Memo(lambda pair: self.merged(self.text[pair[0]] + self.text[pair[1]]) == [self.text[pair[0]], self.text[pair[1]]], 1_000_000)
         self.whole = Memo(lambda i: self.merged(self.text[i]) == [self.text[i]])
-        self.encoded = Memo(self.encode_word, 150_000)
+        self.encoded = Memo(self.encode_word, 500_000)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the rule itself: join the best pair, leftmost first, until none is left."""
