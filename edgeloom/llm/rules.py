@@ -20,7 +20,7 @@ LEAST_RATIO = -0.25
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
-_hashes = Memo(xxhash.xxh64_intdigest, 200_000)
+_hashes = Memo(xxhash.xxh64_intdigest, 500_000)
 
 
 def features(text: str | None) -> np.ndarray:
@@ -39,8 +39,8 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
     _, kind, times = np.unique(windows, return_inverse=True, return_counts=True)
     steps = np.zeros(len(words) + 1, np.int64)
     starts = np.flatnonzero(times[kind] > 1)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + size, -1)
+    steps[starts] += 1
+    steps[starts + size] -= 1
     return int((np.cumsum(steps) > 0).sum())
 
 
