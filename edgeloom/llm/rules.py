@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from edgeloom.llm.common import MIX_A, TOKEN, Memo, hash_words, sampled_labels, summed_vector, table, window_hashes, words_of
+from edgeloom.llm.common import MIX_A, TOKEN, Memo, sampled_labels, summed_vector, table, window_hashes, words_of
 
 BUCKETS = 1 << 16
 TRUSTED_SAMPLE = 20_000
@@ -33,12 +33,13 @@ def features(text: str | None) -> np.ndarray:
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
     """Words that lie in a window of ``size`` words found twice or more, its first occurrence included."""
-    windows = window_hashes(hash_words(words), size)
-    if not len(windows):
+    windows = window_hashes(np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64), size)
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
         return 0
-    _, kind, times = np.unique(windows, return_inverse=True, return_counts=True)
     steps = np.zeros(len(words) + 1, np.int64)
-    starts = np.flatnonzero(times[kind] > 1)
+    starts = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, windows), len(twice) - 1)] == windows)
     steps[starts] += 1
     steps[starts + size] -= 1
     return int((np.cumsum(steps) > 0).sum())
@@ -80,7 +81,7 @@ def with_rules(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
             text = text or ""
             words, found = words_of(text, lower=False), features(text)
             rows.append((
-                len(words), len(text.translate(NO_SPACE)), len(SYMBOLS.findall(text)), repeated_lines(text), repeated_words(words),
+                len(words), len(text) - sum(map(text.count, SPACES)), len(SYMBOLS.findall(text)), repeated_lines(text), repeated_words(words),
                 float(sent.value[found].mean()) if len(found) else 0.0,
             ))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in COUNTS.split(", ")])
@@ -89,7 +90,7 @@ def with_rules(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 
 #: The white space that separates words.
-NO_SPACE = dict.fromkeys(map(ord, " \t\n\r\x0b\x0c"))
+SPACES = " \t\n\r\x0b\x0c"
 
 
 def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
