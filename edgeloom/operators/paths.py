@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import EdgeLayout, layout_edges, pinned_plan
-from edgeloom.session import RoundStore, cut_lineage
+from edgeloom.session import RoundStore, cut_lineage, spread
 
 class NegativeCycleError(RuntimeError):
     """Raised when rows still change in the round that proves a negative cycle."""
@@ -157,7 +157,7 @@ def source_state(edges: DataFrame, source: int | None) -> DataFrame:
 def relax_edges(state: DataFrame, edges: DataFrame) -> DataFrame:
     """Offers along every edge from a reached vertex: (id=v, d(u)+w, hops+1, prev=u)."""
     reached = state.where(F.col("distance").isNotNull()).select("id", "distance", "hops")
-    return reached.join(edges, reached["id"] == edges["src"], "inner").select(
+    return spread(reached).join(edges, F.col("id") == F.col("src"), "inner").select(
         F.col("dst").alias("id"),
         (F.col("distance") + F.col("weight")).alias("distance"),
         (F.col("hops") + F.lit(1)).alias("hops"),
@@ -187,6 +187,10 @@ def reachable(state: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+#: Rounds after which the vertices are counted, to tell a negative cycle from a long path.
+LONG_RUN = 50
+
+
 def run_rounds(
     spark: SparkSession,
     edges: DataFrame,
@@ -248,15 +252,17 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
         offers = _offers_packed(joined, keys, payload)
         best_offers = _least(offers, keys)
         merged = _least(_restamp(state, keys, payload, 0).unionByName(best_offers), keys)
-        still = changed
+        still = endless = changed
         if bound is not None:
             still = changed & (F.col(bound).isNull() | (F.col(bound) > round_no))
+            endless = changed & F.col(bound).isNull()
         new_state, metrics = store.keep(
             merged,
             [
                 F.count(F.lit(1)).alias("reached"),
                 F.count_if(changed).alias("improved"),
                 F.count_if(still).alias("active"),
+                F.count_if(endless).alias("endless"),
                 F.sum(F.col("best.distance").cast("decimal(38,0)")).alias("total_distance"),
             ],
         )
@@ -270,14 +276,14 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
         progress.append(stats)
         if on_round is not None:
             on_round(round_no, _unpacked(state, keys, payload))
-        if stats["improved"] > 0 and fail_round is not None:
-            # A round below the reached count is below N, so N is only
-            # computed once a run lasts as long as its reached set is large.
-            if fail_at is None and (not callable(fail_round) or round_no >= stats["reached"]):
+        if metrics["endless"] > 0 and fail_round is not None:
+            # Only searches without a bound have to end by themselves. N is
+            # counted once a run is long, or as long as its reached set is large.
+            if fail_at is None and (not callable(fail_round) or round_no >= min(stats["reached"], LONG_RUN)):
                 fail_at = fail_round() if callable(fail_round) else fail_round
             if fail_at is not None and round_no >= fail_at:
                 raise NegativeCycleError(
-                    f"round {round_no} still changed {stats['improved']} rows: negative cycle"
+                    f"round {round_no} still changed {metrics['endless']} rows: negative cycle"
                 )
         active = int(metrics["active"]) > 0
         if active and round_limit is not None and round_no >= round_limit and (max_rounds is None or round_no < max_rounds):

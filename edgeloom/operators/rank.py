@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import layout_edges, pinned_plan
 from edgeloom.operators.graph import vertex_degrees
-from edgeloom.session import RoundStore
+from edgeloom.session import RoundStore, spread
 
 
 def init_ranks(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def rank_contributions(state: DataFrame, edges: DataFrame) -> DataFrame:
     senders = state.join(deg, state["id"] == deg["sid"], "inner").select(
         F.col("id").alias("sid2"), (F.col("rank") / F.col("deg")).alias("share")
     )
-    return senders.join(edges, senders["sid2"] == edges["src"], "inner").select(
+    return spread(senders).join(edges, F.col("sid2") == F.col("src"), "inner").select(
         F.col("dst").alias("id"), F.col("share").alias("rank")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import vertex_count
 from edgeloom.operators.paths import PathRun, run_rounds, source_state
-from edgeloom.session import cut_lineage
+from edgeloom.session import cut_lineage, spread
 
 
 def _vertex_total(edges: DataFrame):
@@ -81,9 +81,8 @@ def shortest_path_routes(state: DataFrame, source: int) -> DataFrame:
     its predecessor as ancestor and itself as segment; every doubling step
     joins unfinished rows to their ancestor's row, prepends its segment and
     jumps to its ancestor. A row is finished once its ancestor is the source.
-    The join key is the ancestor, so a vertex that is the predecessor of many
-    others is a skewed key on one side only, which adaptive skew-join
-    splitting handles.
+    A vertex that is the predecessor of many others is a hot key on one side;
+    both sides are shuffled, so adaptive execution splits it.
     """
     src = F.lit(source).cast("long")
     rows = state.select(
@@ -97,8 +96,8 @@ def shortest_path_routes(state: DataFrame, source: int) -> DataFrame:
         pending = rows.where(F.col("anc").isNotNull() & (F.col("anc") != src))
         if pending.limit(1).count() == 0:
             break
-        ancestors = rows.select(
-            F.col("id").alias("a_id"), F.col("anc").alias("a_anc"), F.col("seg").alias("a_seg")
+        ancestors = spread(
+            rows.select(F.col("id").alias("a_id"), F.col("anc").alias("a_anc"), F.col("seg").alias("a_seg"))
         )
         stepped = pending.join(ancestors, pending["anc"] == ancestors["a_id"], "inner").select(
             "id", "hops", F.col("a_anc").alias("anc"), F.concat("a_seg", "seg").alias("seg")
@@ -119,15 +118,15 @@ def path_certificate(edges: DataFrame, paths: DataFrame, source: int) -> DataFra
     d(v) > d(u) + w. 'bad_prev': a reached v other than the source with no
     edge prev(v)->v of weight d(v) - d(prev(v)). Correct distances give none.
     """
-    u = paths.select(F.col("id").alias("u"), F.col("distance").alias("du"))
-    v = paths.select(F.col("id").alias("v"), F.col("distance").alias("dv"))
+    u = spread(paths.select(F.col("id").alias("u"), F.col("distance").alias("du")))
+    v = spread(paths.select(F.col("id").alias("v"), F.col("distance").alias("dv")))
     loose = (
         edges.join(u, edges["src"] == u["u"], "inner")
         .join(v, edges["dst"] == v["v"], "left_outer")
         .where(F.col("dv").isNull() | (F.col("dv") > F.col("du") + F.col("weight")))
         .select(F.lit("loose").alias("kind"), "src", "dst")
     )
-    p = paths.select(F.col("id").alias("p"), F.col("distance").alias("dp"))
+    p = spread(paths.select(F.col("id").alias("p"), F.col("distance").alias("dp")))
     claims = (
         paths.where(F.col("id") != F.lit(source).cast("long"))
         .join(p, paths["prev"] == p["p"], "left_outer")

@@ -80,6 +80,16 @@ class RoundStore:
         return kept, observation.get
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt out evenly, without the partitioning of its checkpoint or join.
+
+    A join then shuffles both of its sides, which adaptive execution needs to
+    split the rows of a hot key over several tasks. Meant for vertex tables,
+    which are small beside the edges they are joined to.
+    """
+    return df.repartition(partitions(df.sparkSession))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once as a reliable checkpoint and return the copy.
 

@@ -8,7 +8,7 @@ from conftest import edges_of
 from pyspark.sql import functions as F
 
 from edgeloom.functions import text
-from edgeloom.operators import graph, paths, rank
+from edgeloom.operators import graph, paths, rank, routes
 from edgeloom.plans import launches
 from edgeloom.streaming import tables
 
@@ -70,3 +70,36 @@ def test_compaction_passes_over_unfinished_folders(spark, scratch):
 def test_ranks_are_combined_before_the_shuffle(spark):
     ranks = rank.pagerank(spark, edges_of(spark, ",".join(f"{i} 1" for i in range(2, 40)), weighted=False), 3).ranks
     assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+
+
+def test_steps_split_a_hot_source(spark):
+    size = 40_000
+    hub = spark.range(size).select((F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))).alias("src"), (F.col("id") + 1).alias("dst"), F.lit(1).cast("long").alias("weight"))
+    state = spark.range(size).select("id", F.lit(1).cast("long").alias("distance"), F.lit(1).alias("hops"), F.lit(0).cast("long").alias("prev"), F.lit(0.5).alias("rank"))
+    state = state.repartition(8, "id").checkpoint()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for step in (paths.relax_edges(state, hub), rank.rank_contributions(state, hub), routes.path_certificate(hub, state, 0)):
+            rows = step.collect()
+            assert "skew=true" in step._jdf.queryExecution().executedPlan().toString()
+            assert len(rows) >= size
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_bounded_searches_may_pass_a_negative_cycle(spark):
+    cycle = edges_of(spark, "1 2 -1, 2 1 -1")
+    start = lambda bound: spark.createDataFrame([(bound, 1, 0, 0, 1)], "most int, id long, distance long, hops int, prev long")
+    run = paths.run_rounds(spark, cycle, start(6), keys=("most",), bound="most", fail_round=2)
+    assert {r["id"]: r["distance"] for r in run.state.collect()} == {1: -6, 2: -5}
+    with pytest.raises(paths.NegativeCycleError):
+        paths.run_rounds(spark, cycle, start(None), keys=("most",), bound="most", fail_round=2)
