@@ -21,8 +21,8 @@ from edgeloom.llm.common import arrow_types, as_batch, hash_words, map_batches,
 from edgeloom.llm.components import Union, components
 
 MISSED = 1e-9
-ROWS_PER_BAND = 4
-#: Sets joined by one trie at most; a larger neighbourhood is joined block against block.
+ROWS_PER_BAND = 6
+#: Sets that one trie holds, about; a larger neighbourhood is dealt over several.
 BLOCK = 128
 
 
@@ -104,9 +104,14 @@ class Trie:
                 k = j
         return root[0]
 
-    def links(self, percent: int) -> Iterator[tuple[int, int]]:
-        """Pairs of linked sets that connect all that are linked, directly or through others."""
-        union = Union()
+    def links(self, percent: int, known: list[int]) -> Iterator[tuple[int, int]]:
+        """Pairs of linked sets that connect all that are linked, directly or through others.
+
+        Sets with the same ``known`` group count as connected from the start.
+        """
+        union, first = Union(), {}
+        for i, group in enumerate(known):
+            union.join(first.setdefault(group, i), i)
         for probe, path in enumerate(self.paths):
             size = self.sizes[probe]
             mark = np.zeros(self.width + 1, bool)
@@ -147,6 +152,65 @@ def described(docs: DataFrame, size: int, bands: int) -> DataFrame:
     return map_batches(docs, "row long, n_shingles long, sum long, check long, bands array<long>, elements binary", describe, 200)
 
 
+def tried(members: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the ``known`` groups whose sets (``elements``) meet in a ``cell``; each cell is one trie."""
+    schema = "a long, b long"
+    types = arrow_types(members.sparkSession, schema)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, columns in sorted_groups(batches, ["cell"]):
+            known = columns["known"]
+            if len(set(known)) > 1 and (found := [(known[a], known[b]) for a, b in Trie([unpacked_set(e) for e in columns["elements"]]).links(percent, known)]):
+                yield as_batch(found, types)
+
+    return members.select("cell", "known", "elements").repartition("cell").sortWithinPartitions("cell", "known").mapInArrow(link, schema)
+
+
+def merged(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the groups (``known``) that ``links`` join named after the smallest of them."""
+    least = stored(components(links), "linked").select(F.col("id").alias("known"), F.col("component").alias("least"))
+    return stored(rows.join(least, "known", "left").select("component", "row", F.coalesce("least", "known").alias("known")), "groups")
+
+
+def grouped(near_sets: DataFrame, percent: int) -> DataFrame:
+    """(``component``, ``row``, ``known``) for the sets of all neighbourhoods; ``known`` is the smallest row linked with ``row``.
+
+    A neighbourhood of at most ``BLOCK`` sets is one trie. A larger one is dealt
+    into tries of about that size, then one set stands for each group found, and
+    so on while that at least halves them, so a large group of near copies costs
+    time in proportion to its size. Last, sets of groups still apart are tried
+    against each other, but never sets of the same group.
+    """
+    rows = near_sets.select("component", "row", F.col("row").alias("known"))
+    leaders, large = rows, None
+    while True:
+        cells = stored(leaders.groupBy("component").agg(F.count("*").alias("n")), "cells")
+        placed = leaders.join(cells, "component").select("row", "known", F.xxhash64("component", F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / BLOCK))).alias("cell"))
+        rows = merged(rows, tried(near_sets.select("row", "elements").join(placed, "row"), percent))
+        if large is None:
+            large = cells.where(F.col("n") > BLOCK).select("component")
+        before = cells.join(large, "component", "left_semi").agg(F.sum("n")).first()[0] or 0
+        leaders = rows.where("row = known").join(large, "component", "left_semi")
+        if leaders.count() * 2 > before or not before:
+            break
+    if not before:
+        return rows
+
+    groups = stored(rows.join(large, "component", "left_semi").groupBy("component", "known").agg(F.count("*").alias("n")), "group-sizes")
+    small = F.coalesce(F.sum(F.when(F.col("n") <= BLOCK, F.col("n"))), F.lit(0))
+    apart = groups.groupBy("component").agg(F.count("*").alias("groups"), F.greatest(F.ceil(small / BLOCK), F.lit(1)).alias("pools")).where("groups > 1")
+    own = F.when(F.col("n") > BLOCK, F.col("known"))
+    part = F.when(own.isNull(), F.pmod(F.xxhash64("known"), "pools")).otherwise(F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / BLOCK)))
+    placed = rows.join(groups.join(apart, "component"), ["component", "known"]).select("component", "row", "known", own.alias("own"), F.xxhash64("component", own, part).alias("cell"))
+    placed = stored(placed, "placed-sets")
+    cells = stored(placed.select("component", "cell", "own").distinct(), "set-cells")
+    others = cells.select("component", F.col("cell").alias("other"), F.col("own").alias("other_own"))
+    pairs = cells.join(others, "component").where("cell <= other and (own is null or other_own is null or own != other_own)")
+    ends = pairs.select(F.xxhash64("cell", "other").alias("pair"), F.explode(F.array_distinct(F.array("cell", "other"))).alias("cell"))
+    members = near_sets.select("row", "elements").join(placed.select("row", "known", "cell"), "row").join(ends, "cell")
+    return merged(rows, tried(members.select(F.col("pair").alias("cell"), "known", "elements"), percent))
+
+
 def joined(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(``row``, ``n_shingles``, ``component``) for every row (``row`` a unique long, ``text``).
 
@@ -161,27 +225,9 @@ def joined(docs: DataFrame, size: int, percent: int) -> DataFrame:
     keys = stored(firsts.select("row", F.posexplode("bands").alias("band", "key")).select("row", F.xxhash64("band", "key").alias("key")), "band-keys")
     shared = stored(keys.groupBy("key").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b"), "shared-keys")
     near = stored(components(keys.join(shared, "key").select(F.col("row").alias("a"), "b")), "neighbourhoods")
-
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (
-        perhaps_in(sets.select("row", "elements"), "row", near.select("id")).where("_perhaps")
-        .join(near.hint("merge"), F.col("row") == F.col("id")).join(stored(blocks, "blocks"), "component")
-        .withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))))
-        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "row", "elements")
-    )
-    schema = "a long, b long"
-    types = arrow_types(docs.sparkSession, schema)
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, columns in sorted_groups(batches, ["component", "i", "j"]):
-            rows = columns["row"]
-            if len(rows) > 1 and (found := [(rows[a], rows[b]) for a, b in Trie([unpacked_set(e) for e in columns["elements"]]).links(percent)]):
-                yield as_batch(found, types)
-
-    key = ["component", "i", "j"]
-    links = members.repartition(*key).sortWithinPartitions(*key, "row").mapInArrow(link, schema)
-    found = stored(components(links), "linked")
+    wide = perhaps_in(sets.select("row", "elements"), "row", near.select("id")).where("_perhaps")
+    near_sets = stored(wide.join(near.hint("merge"), F.col("row") == F.col("id")).select("component", "row", "elements"), "near-sets")
+    found = grouped(near_sets, percent).select(F.col("row").alias("id"), F.col("known").alias("component"))
     of_class = stored(classes.join(found, F.col("first") == F.col("id"), "left").select(*same, F.coalesce("component", "first").alias("component")), "class-components")
     return sets.select("row", *same).join(of_class, same, "left").select("row", "n_shingles", F.coalesce("component", "row").alias("component"))
 

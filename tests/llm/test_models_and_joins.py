@@ -17,8 +17,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 140)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_near_copies_equal_brute_force(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, shingles.BLOCK), (5, 80, shingles.BLOCK), (3, 90, 10), (5, 80, 10)])
+def test_near_copies_equal_brute_force(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(shingles, "BLOCK", block)
     rng = np.random.default_rng(1)
     base = [[f"w{x}" for x in rng.integers(0, 500, 150)] for _ in range(5)]
     texts = {}
