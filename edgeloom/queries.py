@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators import graph, paths, rank, routes, sketches
+from edgeloom.operators import components, graph, paths, rank, reach, routes, sketches
 from edgeloom.plans import jobs, launches, requests, snapshots
 from edgeloom.session import work_dir
 from edgeloom.sources import edge_text, results
@@ -107,6 +107,11 @@ def edge_growth_by_day_query(spark, tables_dir):
     return graph.edge_growth_by_day(table(spark, tables_dir, "links"))
 
 
+def connected_components_query(spark, tables_dir):
+    """The part of the graph that each vertex belongs to, whatever the direction of edges."""
+    return components.connected_components(_unweighted(spark, tables_dir))
+
+
 def approx_vertex_count_query(spark, tables_dir):
     return sketches.approx_vertex_count(_unweighted(spark, tables_dir))
 
@@ -156,6 +161,11 @@ def edge_file_report_query(spark, tables_dir):
     return edge_text.edge_file_report(edge_text.judge_lines(_lines(spark, tables_dir)))
 
 
+def resent_edge_files_query(spark, tables_dir):
+    """Files that repeat another file, so that a load doesn't count their edges twice."""
+    return edge_text.resent_files(_lines(spark, tables_dir))
+
+
 def _valid_line_edges(spark, tables_dir):
     judged = edge_text.judge_lines(_lines(spark, tables_dir))
     return edge_text.valid_triples(judged, weighted=True).select("src", "dst", "weight")
@@ -243,6 +253,16 @@ def path_certificate_query(spark, tables_dir):
     return routes.path_certificate(edges, state, SOURCE)
 
 
+def route_load_query(spark, tables_dir):
+    """How many shortest routes from hub 1 depend on each vertex."""
+    return reach.route_load(routes.converged_paths(spark, links(spark, tables_dir), SOURCE).state, SOURCE)
+
+
+def hub_reach_overlap_query(spark, tables_dir):
+    """For each pair of hubs, how many vertices both reach within three hops."""
+    return reach.reach_overlap(spark, _unweighted(spark, tables_dir), HUBS, BOUNDED_HOPS)
+
+
 def order_by_id_query(spark, tables_dir):
     """Converged paths written in id order and read back in part-file order."""
     state = routes.converged_paths(spark, links(spark, tables_dir), SOURCE).state

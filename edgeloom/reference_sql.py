@@ -179,7 +179,26 @@ SELECT request_id,
 FROM route_requests
 """
 
+HUB_REACH_OVERLAP_SQL = """
+WITH RECURSIVE reach(hub, id, hops) AS (
+  SELECT DISTINCT src, src, 0 FROM links WHERE src BETWEEN 1 AND 16
+  UNION SELECT hub, dst, hops + 1 FROM reach JOIN links ON src = id WHERE hops < 3
+), reached AS (SELECT DISTINCT hub, id FROM reach),
+shared AS (SELECT a.hub AS a, b.hub AS b, count(*) AS n FROM reached a JOIN reached b ON a.id = b.id AND a.hub < b.hub GROUP BY ALL)
+SELECT x.hub AS hub_a, y.hub AS hub_b, coalesce(n, 0)::BIGINT AS shared
+FROM range(1, 17) x(hub) JOIN range(1, 17) y(hub) ON x.hub < y.hub LEFT JOIN shared ON a = x.hub AND b = y.hub
+"""
+
+RESENT_EDGE_FILES_SQL = """
+WITH texts AS (
+  SELECT file, count(*)::BIGINT AS lines, list_sort(list(DISTINCT {'no': line_no, 'line': line})) AS content FROM edge_lines GROUP BY file
+), firsts AS (SELECT content, min(file) AS copy_of FROM texts GROUP BY content)
+SELECT file, copy_of, lines FROM texts JOIN firsts USING (content) WHERE file != copy_of
+"""
+
 ALL = {
+    "hub_reach_overlap": HUB_REACH_OVERLAP_SQL,
+    "resent_edge_files": RESENT_EDGE_FILES_SQL,
     "vertices": VERTICES_SQL,
     "vertex_count": VERTEX_COUNT_SQL,
     "dangling_vertices": DANGLING_VERTICES_SQL,

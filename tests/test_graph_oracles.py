@@ -12,7 +12,7 @@ TABLES = ["links", "edge_lines", "path_snapshot", "rank_snapshot", "route_reques
 CHEAP = ["vertices", "vertex_count", "dangling_vertices", "root_vertices", "out_degrees", "in_degrees",
          "adjacency", "graph_profile", "parallel_edges", "out_degree_distribution", "top_out_degree",
          "init_distances", "clean_path_snapshot", "reachable", "init_ranks", "route_request_validation",
-         "edge_growth_by_day"]
+         "edge_growth_by_day", "hub_reach_overlap", "resent_edge_files"]
 ITERATIVE = ["bounded_shortest_paths", "shortest_paths", "pagerank", "hop_distances"]
 
 
