@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.llm import packing, quality, shingles, toxicity
-from edgeloom.llm.common import stored, table
+from edgeloom.llm.common import table
+from edgeloom.session import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

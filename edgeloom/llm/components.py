@@ -1,12 +1,7 @@
-"""Connected components of links between rows, for links that do not fit one machine."""
+"""Sets of linked neighbours within one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from edgeloom.llm.common import stored
-
 
 class Union:
     """Sets of neighbours within one task; a set's root is its smallest member."""
@@ -30,29 +25,3 @@ class Union:
             return False
         self.parent[max(a, b)] = min(a, b)
         return True
-
-
-def components(links: DataFrame) -> DataFrame:
-    """(``id``, ``component``) for every id of ``links`` (``a``, ``b``); the component is its smallest id.
-
-    Each round links all neighbours of an id to the smallest one, first its
-    larger neighbours, then its smaller ones, until every component is a star.
-    A round's links are stored, so a lost executor costs one round at most,
-    and the smallest neighbours are stored before they are joined, so that an
-    id with very many links is split over tasks.
-    """
-    kept = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        now = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-        both = kept.union(kept.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
-        kept = stored(larger, "links")
-        least = stored(kept.groupBy("a").agg(F.min("b").alias("m")), "least")
-        smaller = kept.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        kept = stored(smaller.union(least).distinct(), "links")
-    return kept.select(F.col("a").alias("id"), F.col("b").alias("component")).union(kept.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

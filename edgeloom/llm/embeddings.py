@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.common import arrow_types, as_batch, map_batches, mix, sorted_groups, stored, table
-from edgeloom.llm.components import Union, components
+from edgeloom.llm.common import arrow_types, as_batch, map_batches, mix, sorted_groups, table
+from edgeloom.llm.components import Union
+from edgeloom.operators.components import components
+from edgeloom.session import stored
 
 TABLES, ROTATIONS = 8, 2
 #: Vectors compared at once at most; a larger bucket is compared block against block.

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.common import MIX_A, MIX_C, arrow_types, as_batch, fold, hash_words, map_batches, mix, sorted_groups, stored, table, words_of
+from edgeloom.llm.common import MIX_A, MIX_C, arrow_types, as_batch, fold, hash_words, map_batches, mix, sorted_groups, table, words_of
+from edgeloom.session import stored
 
 FILTER_BYTES = 1 << 26
 BITS_PER_ENTRY, PROBES = 8, 5

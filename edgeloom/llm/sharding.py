@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgeloom.llm.common import stored, table
+from edgeloom.llm.common import table
+from edgeloom.session import stored
 
 SHARDS = 40
 ROWS_PER_SLICE = 200_000

@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.common import arrow_types, as_batch, hash_words, map_batches, perhaps_in, sorted_groups, stored, table, window_hashes, words_of
-from edgeloom.llm.components import Union, components
+from edgeloom.llm.common import arrow_types, as_batch, hash_words, map_batches, perhaps_in, sorted_groups, table, window_hashes, words_of
+from edgeloom.llm.components import Union
+from edgeloom.operators.components import components
+from edgeloom.session import stored
 
 MISSED = 1e-9
 ROWS_PER_BAND = 6

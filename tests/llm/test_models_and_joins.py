@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.llm import embeddings, language_model, quality, shingles, toxicity
-from edgeloom.llm.components import Union, components
+from edgeloom.llm.components import Union
+from edgeloom.operators.components import components
 
 
 def test_components_of_a_chain_and_a_star(spark):
