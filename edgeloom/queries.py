@@ -4,6 +4,7 @@ The folder holds one Parquet table per name:
 
 * ``links`` (src, dst, weight, observed_at) — the edge table, repeated rows,
   parallel edges and self-loops all being edges;
+* ``link_changes`` (change_id, src, dst, weight) — later deletions and new weights;
 * ``edge_lines`` (line_id, file, line_no, line) — raw lines of edge text files;
 * ``path_snapshot`` / ``rank_snapshot`` — state saved by stopped runs;
 * ``route_requests`` (request_id, requested_at, source, max_hops);
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators import components, graph, paths, rank, reach, routes, sketches
 from edgeloom.plans import jobs, launches, requests, snapshots
-from edgeloom.session import work_dir
+from edgeloom.session import stored, work_dir
 from edgeloom.sources import edge_text, results
 from edgeloom.sources.results import PATH_STATE, RANK_STATE
 from edgeloom.streaming import tables as streams
@@ -495,3 +496,10 @@ def stream_hourly_edge_counts_query(spark, tables_dir):
     base = work_dir(spark, "hourly")
     streams.maintain_hourly_counts(spark, table_path(tables_dir, "links"), f"{base}/table", f"{base}/checkpoint")
     return streams.hourly_table(spark, f"{base}/table")
+
+
+def stream_link_changes_query(spark, tables_dir):
+    """The current edges after a stream of deletions and new weights, written as a table and read back."""
+    base = work_dir(spark, "link-changes")
+    streams.maintain_changes(spark, table_path(tables_dir, "link_changes"), f"{base}/table", f"{base}/checkpoint")
+    return stored(streams.changed_edges(spark, links(spark, tables_dir), f"{base}/table"), "current-edges")

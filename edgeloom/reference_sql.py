@@ -97,8 +97,8 @@ FROM path_snapshot GROUP BY id
 REACHABLE_SQL = "SELECT id, distance, prev FROM path_snapshot WHERE distance IS NOT NULL"
 
 
-def paths_after(rounds: int, source: int = 1) -> str:
-    """State after exactly ``rounds`` rounds from ``source``: id, distance, hops, prev."""
+def path_states(rounds: int, source: int = 1) -> str:
+    """A WITH clause: ``s`` holds the state after each of ``rounds`` rounds ``k`` from ``source``."""
     return f"""
 WITH RECURSIVE
 v AS ({VERTICES_SQL}),
@@ -112,10 +112,14 @@ s(k, id, distance, hops, prev) AS (
            CASE WHEN stay THEN s.prev ELSE s.id END AS p
     FROM s JOIN m ON m.src = s.id WHERE s.k < {rounds})
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY d, h, p) = 1)
-SELECT id, distance, hops::INTEGER AS hops, prev FROM s WHERE k = {rounds}
 """
 
 
+def paths_after(rounds: int, source: int = 1) -> str:
+    """State after exactly ``rounds`` rounds from ``source``: id, distance, hops, prev."""
+    return f"{path_states(rounds, source)} SELECT id, distance, hops::INTEGER AS hops, prev FROM s WHERE k = {rounds}"
+
+
 def hops_after(rounds: int, source: int = 1) -> str:
     """Fewest edges from ``source`` with the least predecessor, weights ignored: id, hops, prev."""
     return f"""
@@ -196,7 +200,26 @@ WITH texts AS (
 SELECT file, copy_of, lines FROM texts JOIN firsts USING (content) WHERE file != copy_of
 """
 
+BOUNDED_PATHS_SWEEP_SQL = f"""{path_states(10)}
+SELECT k::INTEGER AS max_hops, count(*)::BIGINT AS reached, sum(distance)::BIGINT AS total_distance FROM s WHERE k > 0 GROUP BY k
+"""
+
+PATH_PROGRESS_SQL = f"""{path_states(80)},
+rounds AS (SELECT k, count(*) AS reached, count(*) FILTER (hops = k) AS improved FROM s WHERE k > 0 GROUP BY k)
+SELECT k::INTEGER AS round, reached::BIGINT AS reached, improved::BIGINT AS improved
+FROM rounds WHERE k <= (SELECT min(k) FROM rounds WHERE improved = 0)
+"""
+
+STREAM_LINK_CHANGES_SQL = """
+WITH latest AS (SELECT src, dst, weight FROM link_changes QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY change_id DESC) = 1)
+SELECT src, dst, weight FROM links WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.src = links.src AND l.dst = links.dst)
+UNION ALL SELECT src, dst, weight FROM latest WHERE weight IS NOT NULL
+"""
+
 ALL = {
+    "bounded_paths_sweep": BOUNDED_PATHS_SWEEP_SQL,
+    "path_progress": PATH_PROGRESS_SQL,
+    "stream_link_changes": STREAM_LINK_CHANGES_SQL,
     "hub_reach_overlap": HUB_REACH_OVERLAP_SQL,
     "resent_edge_files": RESENT_EDGE_FILES_SQL,
     "vertices": VERTICES_SQL,

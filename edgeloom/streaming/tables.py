@@ -271,3 +271,32 @@ def hourly_table(spark: SparkSession, table: str, finished_before=None) -> DataF
     if finished_before is not None:
         hours = hours.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(finished_before))
     return hours
+
+
+# --- edge changes --------------------------------------------------------------
+
+
+def merge_changes(rows: DataFrame) -> DataFrame:
+    """The latest change of each (src, dst) pair, whenever it arrived."""
+    return rows.groupBy("src", "dst").agg(F.max("change").alias("change"))
+
+
+def change_partials(batch: DataFrame) -> DataFrame:
+    return merge_changes(batch.select("src", "dst", F.struct("change_id", "weight").alias("change")))
+
+
+def maintain_changes(spark: SparkSession, changes_path: str, table: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    run_stream(spark, changes_path, checkpoint, _batch_writer(table, change_partials), max_files_per_trigger)
+
+
+def changed_edges(spark: SparkSession, edges: DataFrame, table: str) -> DataFrame:
+    """src, dst, weight: ``edges`` with the changes of ``table`` applied.
+
+    All edges of a changed pair give way to one of its latest weight, or to none
+    if that is NULL. Deletions stay in the table, so an older change that
+    arrives late never undoes them.
+    """
+    latest = merge_changes(_read(spark, table))
+    kept = edges.join(latest, ["src", "dst"], "left_anti").select("src", "dst", "weight")
+    return kept.unionByName(latest.where("change.weight is not null").select("src", "dst", "change.weight"))

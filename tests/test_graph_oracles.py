@@ -8,12 +8,13 @@ import pytest
 
 from edgeloom import queries, reference_sql
 
-TABLES = ["links", "edge_lines", "path_snapshot", "rank_snapshot", "route_requests", "launches"]
+TABLES = ["links", "link_changes", "edge_lines", "path_snapshot", "rank_snapshot", "route_requests", "launches"]
 CHEAP = ["vertices", "vertex_count", "dangling_vertices", "root_vertices", "out_degrees", "in_degrees",
          "adjacency", "graph_profile", "parallel_edges", "out_degree_distribution", "top_out_degree",
          "init_distances", "clean_path_snapshot", "reachable", "init_ranks", "route_request_validation",
-         "edge_growth_by_day", "hub_reach_overlap", "resent_edge_files"]
-ITERATIVE = ["bounded_shortest_paths", "shortest_paths", "pagerank", "hop_distances"]
+         "edge_growth_by_day", "hub_reach_overlap", "resent_edge_files",
+         "stream_link_changes"]
+ITERATIVE = ["bounded_shortest_paths", "shortest_paths", "pagerank", "hop_distances", "bounded_paths_sweep", "path_progress"]
 
 
 def normal(value):
