@@ -1,11 +1,12 @@
-"""Components and route loads against small graphs worked out by hand and a plain search."""
+"""Components, route loads and edge changes against small graphs worked out by hand and a plain search."""
 
 from collections import Counter, defaultdict
 
-from conftest import edges_of
+from graphs import edges_of
 
 from edgeloom import queries
 from edgeloom.operators import components, reach
+from edgeloom.streaming import tables
 
 
 def test_components_ignore_direction_and_keep_lone_loops(spark):
@@ -40,3 +41,14 @@ def test_loads_equal_the_routes_spelled_out(spark, tables_dir):
     routes = queries.shortest_path_routes_query(spark, tables_dir).collect()
     expected = Counter(id for r in routes for id in r["route"])
     assert {r["id"]: r["routes"] for r in queries.route_load_query(spark, tables_dir).collect()} == expected
+
+
+def test_late_changes_never_undo_newer_ones(spark, scratch):
+    edges = edges_of(spark, "1 2 5, 1 2 6, 3 4 7, 3 4 7, 5 6 1")
+    files = [[(9, 1, 2, None), (4, 5, 6, 8)], [(3, 1, 2, 70), (5, 5, 6, 9), (6, 7, 8, 1), (7, 8, 9, None)]]
+    for rows in files:
+        spark.createDataFrame(rows, "change_id long, src long, dst long, weight long").coalesce(1).write.mode("append").parquet(f"{scratch}/changes")
+        for _ in range(2):  # the second start finds nothing new
+            tables.maintain_changes(spark, f"{scratch}/changes", f"{scratch}/table", f"{scratch}/progress")
+    found = tables.changed_edges(spark, edges, f"{scratch}/table").collect()
+    assert sorted(map(tuple, found)) == [(3, 4, 7), (3, 4, 7), (5, 6, 9), (7, 8, 1)]

@@ -4,7 +4,7 @@ import datetime
 import os
 
 import pytest
-from conftest import edges_of
+from graphs import edges_of
 from pyspark.sql import functions as F
 
 from edgeloom.functions import text

@@ -1,7 +1,7 @@
 import random
 
 import pytest
-from conftest import edges_of
+from graphs import edges_of
 
 from edgeloom.operators import paths, routes
 

@@ -1,7 +1,7 @@
 from fractions import Fraction
 
 import pytest
-from conftest import edges_of
+from graphs import edges_of
 
 from edgeloom.operators import rank
 

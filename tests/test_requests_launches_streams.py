@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import edges_of
+from graphs import edges_of
 
 from edgeloom.operators import graph, sketches
 from edgeloom.plans import launches, requests

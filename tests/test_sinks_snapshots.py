@@ -3,7 +3,7 @@ import random
 from decimal import Decimal
 
 import pytest
-from conftest import edges_of
+from graphs import edges_of
 
 from edgeloom.operators import paths, rank
 from edgeloom.plans import jobs, snapshots
