@@ -3,9 +3,9 @@
 The filter holds counts on a rough logarithmic scale: an n-gram whose count
 reaches step s is entered once for each step up to s, and probing the steps in
 turn gives the count back, a little high at times but never low. The filter is
-built in slices, one per range of hashes, and broadcast; its size follows the
-corpus up to ``FILTER_BYTES``. Beyond that a slice leaves out its rarest
-n-grams, so that the broadcast stays bounded.
+built in slices, one per range of hashes, and its size follows the corpus. At
+most ``FILTER_BYTES`` of it are broadcast at once: a larger filter is probed in
+several passes over the texts, and what they find is joined for each text.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ FILTER_BYTES = 1 << 26
 BITS_PER_ENTRY, PROBES = 8, 5
 #: Words whose exact counts are broadcast; the counts of all others are joined.
 COMMON_WORDS = 1_000_000
-DOCS_PER_SLICE = 2000
+#: Bytes of text per slice. A token takes two or more and fills at most a byte of either order's filter.
+TEXT_PER_SLICE = 7_000_000
+#: Places in a text that every pass reports, so that the gaps between reported places fit a byte.
+MILESTONE = 255
 TOKENS_AT_ONCE = 2_000_000
 #: How much a pair of words leans on the count of its second word: by a fixed weight, and by the first word's count.
 FIXED_WEIGHT, SHARE = 5.0, 1.0
@@ -55,13 +58,9 @@ def seeds(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return a, mix(a) | np.uint64(1)
 
 
-def filter_slice(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
-    """The bits of distinct keys and their counts; the rarest keys stay out if the slice would pass ``most_bytes``."""
+def filter_slice(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The bits of distinct keys and their counts."""
     steps = np.searchsorted(STEPS, counts, "right")
-    least = 1
-    while int(steps.sum()) * BITS_PER_ENTRY > 8 * most_bytes and len(steps):
-        least += 1
-        keys, steps = keys[steps >= least], steps[steps >= least]
     size = max(8, -(-int(steps.sum()) * BITS_PER_ENTRY // 8))
     bits = np.zeros(8 * size, bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
@@ -72,20 +71,18 @@ def filter_slice(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes
 
 
 @dataclass
-class NgramModel:
-    """The filter's slices, end to end, for words and for pairs, and the totals that turn counts into probabilities."""
+class FilterPart:
+    """Neighbouring slices of the filter, end to end, for words and for pairs."""
 
     data: np.ndarray
     starts: np.ndarray  # by order and slice, in bytes
-    sizes: np.ndarray
-    weight: float  # of all words' counts as the filter gives them
-    unseen: float  # probability of a word that the corpus lacks
+    sizes: np.ndarray  # 0 for slices of other parts
 
     def steps(self, keys: np.ndarray, order: int, first: int, last: int) -> np.ndarray:
         """The highest step of each key, found by probing one step after the other from ``first`` until one is missing."""
         own = (keys >> np.uint64(65 - self.starts.shape[1].bit_length())).astype(np.int64)
         start, bits = (x[order - 1][own].astype(np.uint64) * np.uint64(8) for x in (self.starts, self.sizes))
-        found, left = np.full(len(keys), first - 1), np.arange(len(keys))
+        found, left = np.full(len(keys), first - 1), np.flatnonzero(bits)
         for step in range(first, last + 1):
             a, b = seeds(keys[left], step)
             here = np.arange(len(left))
@@ -98,27 +95,63 @@ class NgramModel:
             found[left] = step
         return found
 
-    def counts(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """The count of each key. Keys past the second step are frequent, so each of them is probed once however often it occurs."""
+    def levels(self, keys: np.ndarray, order: int) -> np.ndarray:
+        """The step of each key's count, 0 for keys of other parts. Keys past the second step are frequent, so each of them is probed once however often it occurs."""
         found = self.steps(keys, order, 1, 2)
         more = np.flatnonzero(found == 2)
         distinct, at = np.unique(keys[more], return_inverse=True)
         found[more] = self.steps(distinct, order, 3, len(STEPS) - 1)[at]
-        return VALUES[found]
+        return found
+
+    def levels_of_tokens(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The steps of each word, of the word before it, and of the two as a pair."""
+        distinct = np.unique(np.append(words, START))
+        alone = self.levels(distinct, 1)
+        return alone[np.searchsorted(distinct, words)], alone[np.searchsorted(distinct, before)], self.levels(pair_keys(before, words), 2)
+
 
-    def log10(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability after the word before it.
+@dataclass
+class Smoothing:
+    """The totals that turn counts into probabilities."""
+
+    weight: float  # of all words' counts as the filter gives them
+    unseen: float  # probability of a word that the corpus lacks
+
+    def log10(self, of_word: np.ndarray, of_before: np.ndarray, of_pair: np.ndarray) -> np.ndarray:
+        """log10 of each word's probability after the word before it, from the steps of their counts.
 
         A word alone has its share of all counts, less the mass of unseen
         words, which count as one word. A pair's count is smoothed by it.
         """
-        distinct = np.unique(np.append(words, START))
-        alone = self.counts(distinct, 1)
-        of_word, of_before = (alone[np.searchsorted(distinct, x)] for x in (words, before))
+        of_word, of_before, of_pair = VALUES[of_word], VALUES[of_before], VALUES[of_pair]
         single = np.where(of_word > 0, (1 - self.unseen) * of_word / self.weight, self.unseen)
-        pair = np.minimum(self.counts(pair_keys(before, words), 2), of_before)
         lean = FIXED_WEIGHT + SHARE * of_before
-        return np.log10((pair + lean * single) / (of_before + lean))
+        return np.log10((np.minimum(of_pair, of_before) + lean * single) / (of_before + lean))
+
+
+def packed_levels(levels: np.ndarray) -> bytes:
+    """The steps above 0, at milestones and at the end, as gaps between their places and then the steps, a byte each."""
+    told = levels > 0
+    told[::MILESTONE] = told[-1] = True
+    at = np.flatnonzero(told)
+    return np.concatenate([np.diff(at, prepend=0), levels[at]]).astype(np.uint8).tobytes()
+
+
+def packed_texts(levels: tuple[np.ndarray, np.ndarray, np.ndarray], starts: np.ndarray) -> list[bytes]:
+    """For each text the packed steps of its start, its words and its pairs."""
+    of_word, of_before, of_pair = levels
+    return [packed_levels(np.concatenate([of_before[a : a + 1], of_word[a:b], of_pair[a:b]])) for a, b in zip(starts, [*starts[1:], len(of_word)], strict=True)]
+
+
+def joined_levels(parts: list[bytes]) -> np.ndarray:
+    """The steps of a text's places from what all passes found; each place is above 0 in one of them at most."""
+    levels = np.zeros(0, np.int64)
+    for part in parts:
+        gaps, found = np.frombuffer(part, np.uint8).reshape(2, -1).astype(np.int64)
+        at = np.cumsum(gaps)
+        levels = levels if len(levels) else np.zeros(at[-1] + 1, np.int64)
+        levels[at] += found
+    return levels
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -135,7 +168,7 @@ def token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return words, before, starts
 
 
-def count_ngrams(docs: DataFrame, slices: int, filter_bytes: int) -> DataFrame:
+def count_ngrams(docs: DataFrame, slices: int) -> DataFrame:
     """For each slice and order: the filter's bytes, its weight, and for single words all hashes with exact counts."""
     shift = np.uint64(65 - slices.bit_length())
     types = arrow_types(docs.sparkSession, "slice int, ngram int, keys binary, counts binary")
@@ -171,7 +204,7 @@ def count_ngrams(docs: DataFrame, slices: int, filter_bytes: int) -> DataFrame:
             keys, counts = keys[by], counts[by]
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             keys, counts = keys[first], np.add.reduceat(counts, first)
-            data = filter_slice(keys, counts, filter_bytes // (2 * slices))
+            data = filter_slice(keys, counts)
             if order == 1:
                 real = keys != START
                 keys, counts = keys[real], counts[real]
@@ -183,21 +216,39 @@ def count_ngrams(docs: DataFrame, slices: int, filter_bytes: int) -> DataFrame:
     return docs.select("text").mapInArrow(count, schema).repartition(slices, "slice").sortWithinPartitions("slice", "ngram").mapInArrow(merge, out_schema)
 
 
-def learnt(training: DataFrame, filter_bytes: int) -> tuple[NgramModel, DataFrame]:
-    """The model of the texts of ``training``, and all their words with exact counts."""
-    slices = 1 << max(3, (training.count() // DOCS_PER_SLICE).bit_length())
-    counted = stored(count_ngrams(training, slices, filter_bytes), "ngram-counts")
+def learnt(training: DataFrame) -> tuple[DataFrame, int, Smoothing, DataFrame]:
+    """The filter for the texts of ``training`` (``slice``, ``ngram``, ``data``), its number of slices, the totals, and all words with exact counts."""
+    size = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    slices = 1 << max(3, (size // TEXT_PER_SLICE).bit_length())
+    counted = stored(count_ngrams(training, slices), "ngram-counts")
     pairs = counted.where("ngram = 1").select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
     words = stored(pairs.select(F.col("w.words").alias("word"), F.col("w.counts").alias("n")), "word-counts")
     total, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-
-    starts, sizes = np.zeros((2, slices), np.int64), np.full((2, slices), 8)
-    data, at, weight = [np.zeros(8, np.uint8)], 8, 0.0
-    for row in counted.select("slice", "ngram", "data", "weight").toLocalIterator():
+    weight = counted.agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0]
+    return counted.select("slice", "ngram", "data"), slices, Smoothing(max(weight, 1.0), (once + 1) / (total + 2)), words
+
+
+def passes(filters: DataFrame, slices: int, most_bytes: int) -> list[tuple[int, int]]:
+    """Ranges of slices that hold at most ``most_bytes`` each, or a single slice if that is larger."""
+    sizes = dict(filters.groupBy("slice").agg(F.sum(F.octet_length("data"))).collect())
+    cuts, held = [0], 0
+    for s in range(slices):
+        held += sizes.get(s, 0)
+        if held > most_bytes and s > cuts[-1]:
+            cuts.append(s)
+            held = sizes.get(s, 0)
+    return list(zip(cuts, [*cuts[1:], slices], strict=True))
+
+
+def filter_part(filters: DataFrame, slices: int, first: int, end: int) -> FilterPart:
+    """The slices from ``first`` up to ``end``."""
+    starts, sizes = np.zeros((2, slices), np.int64), np.zeros((2, slices), np.int64)
+    data, at = [np.zeros(1, np.uint8)], 1
+    for row in filters.where((F.col("slice") >= first) & (F.col("slice") < end)).toLocalIterator():
         starts[row["ngram"] - 1, row["slice"]], sizes[row["ngram"] - 1, row["slice"]] = at, len(row["data"])
         data.append(np.frombuffer(row["data"], np.uint8))
-        at, weight = at + len(row["data"]), weight + row["weight"]
-    return NgramModel(np.concatenate(data), starts, sizes, max(weight, 1.0), (once + 1) / (total + 2)), words
+        at += len(row["data"])
+    return FilterPart(np.concatenate(data), starts, sizes)
 
 
 def commonest(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,6 +263,19 @@ def commonest(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return top["word"].to_numpy(), top["n"].to_numpy()
 
 
+def probed(rows: DataFrame, part: FilterPart) -> DataFrame:
+    """(``row``, ``levels``): what a part of the filter knows of each text, stored so that the next part can take its place in memory."""
+    sent = rows.sparkSession.sparkContext.broadcast(part)
+
+    def probe(columns: dict) -> Iterator[tuple]:
+        words, before, starts = token_stream(columns["text"])
+        yield from zip(columns["row"], packed_texts(sent.value.levels_of_tokens(words, before), starts), strict=True)
+
+    found = stored(map_batches(rows.select("row", "text"), "row long, levels binary", probe, 300), "found-ngrams")
+    sent.destroy()
+    return found
+
+
 def score(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``) its log10 probability and a baseline, both learnt from ``training``.
 
@@ -221,27 +285,49 @@ def score(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES
     an empty ``training`` all words are unseen. Repeated rows stay, and other
     columns are ignored.
     """
-    model, words = learnt(training, filter_bytes)
+    filters, slices, smoothing, words = learnt(training)
     total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = docs.sparkSession.sparkContext.broadcast((model, *commonest(words, COMMON_WORDS)))
+    ranges = passes(filters, slices, filter_bytes)
+    whole, context = len(ranges) == 1, docs.sparkSession.sparkContext
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if not whole:
+        rows = stored(rows, "numbered-texts")  # all passes must know a row by the same number
+    sent = context.broadcast((filter_part(filters, slices, *ranges[0]), *commonest(words, COMMON_WORDS)))
     scale_of_all = float(np.log10(total + 0.5 * (vocabulary + 1)))
 
     def measure(columns: dict) -> Iterator[tuple]:
-        model, known, times = sent.value
+        part, known, times = sent.value
         tokens, before, starts = token_stream(columns["text"])
         signed, ends = tokens.view(np.int64), np.append(starts[1:], len(tokens))
         at = np.searchsorted(known, signed)
         found = np.append(known, 0)[at] == signed
         found &= at < len(known)
         logs = np.where(found, np.log10(np.append(times, 0)[at] + 0.5), 0)
-        sums = (np.add.reduceat(x, starts).tolist() for x in (found.astype(np.int64), logs, model.log10(tokens, before)))
-        for k, (seen, base, full) in enumerate(zip(*sums, strict=True)):
+        levels = part.levels_of_tokens(tokens, before)
+        seen, base = (np.add.reduceat(x, starts).tolist() for x in (found.astype(np.int64), logs))
+        full = np.add.reduceat(smoothing.log10(*levels), starts).tolist() if whole else [None] * len(starts)
+        parts = [None] * len(starts) if whole else packed_texts(levels, starts)
+        for k in range(len(starts)):
             own = slice(starts[k], ends[k])
-            yield columns["row"][k], columns["doc_id"][k], int(ends[k] - starts[k]), seen, base, full, signed[own][~found[own]].tolist()
+            yield columns["row"][k], columns["doc_id"][k], int(ends[k] - starts[k]), seen[k], base[k], full[k], signed[own][~found[own]].tolist(), parts[k]
 
     kind = dict(docs.dtypes)["doc_id"]
-    schema = f"row long, doc_id {kind}, n_tokens long, seen long, base double, score double, others array<long>"
-    scored = stored(map_batches(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), schema, measure, 300), "scored-texts")
+    schema = f"row long, doc_id {kind}, n_tokens long, seen long, base double, score double, others array<long>, levels binary"
+    scored = stored(map_batches(rows, schema, measure, 300), "scored-texts")
+    sent.destroy()
+
+    def combine(columns: dict) -> Iterator[tuple]:
+        for row, parts in zip(columns["row"], columns["parts"], strict=True):
+            levels = joined_levels(parts)
+            n = len(levels) // 2
+            yield row, float(smoothing.log10(levels[1 : n + 1], levels[:n], levels[n + 1 :]).sum())
+
+    if not whole:
+        found = scored.select("row", "levels")
+        for part in ranges[1:]:
+            found = found.union(probed(rows, filter_part(filters, slices, *part)))
+        joined = found.groupBy("row").agg(F.collect_list("levels").alias("parts"))
+        scored = scored.drop("score").join(map_batches(joined, "row long, score double", combine, 300), "row")
     # the exact counts of rare words are joined, each word once for every place it takes
     others = stored(scored.select("row", F.explode("others").alias("word")), "rare-words").join(words, "word", "left")
     rest = others.groupBy("row").agg(F.count("n").alias("more_seen"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"))

@@ -74,11 +74,18 @@ def test_language_model_knows_exact_counts_and_beats_the_baseline(documents, not
     assert {r["n_known"] for r in language_model.score(documents, nothing).collect()} == {0}
 
 
+def test_scores_are_the_same_when_the_filter_takes_several_passes(documents):
+    at_once, in_passes = (sorted((r["doc_id"], r["score"], r["base_score"], r["n_known"]) for r in language_model.score(documents.selectExpr("crc32(encode(coalesce(text, ''), 'utf-8')) as doc_id", "text"), documents, size).collect()) for size in (1 << 26, 4000))
+    assert len(at_once) == documents.count()
+    for a, b in zip(at_once, in_passes, strict=True):
+        assert a == pytest.approx(b)
+
+
 def test_filter_returns_counts_never_too_low():
     keys, counts = language_model.mix(np.arange(1, 5001, dtype=np.uint64)), np.arange(1, 5001)
-    data = language_model.filter_slice(keys, counts, 1 << 20)
-    model = language_model.NgramModel(np.frombuffer(data, np.uint8), np.array([[0]]), np.array([[len(data)]]), 1.0, 0.1)
-    found = model.counts(keys, 1)
+    data = language_model.filter_slice(keys, counts)
+    part = language_model.FilterPart(np.frombuffer(data, np.uint8), np.array([[0]]), np.array([[len(data)]]))
+    found = language_model.VALUES[part.levels(keys, 1)]
     assert (found >= counts * 0.8).all() and np.median(found / counts) < 1.15
 
 
