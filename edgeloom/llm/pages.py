@@ -15,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,15 @@ from edgeloom.llm.common import map_batches, table
 from edgeloom.session import stored
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S)
-ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*\"?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "noscript", "iframe", "template", "xmp"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that never belong to an article, and words in class, id or role that say the same.
-ASIDE = set("head title nav footer aside form button select option dialog menu svg canvas audio video object".split()) | RAW
+#: Elements that never belong to an article.
+ASIDE = set("head title nav footer aside button select option dialog menu svg canvas audio video object".split()) | RAW
+#: Words in class, id or role by which an element looks foreign to the article. Like a form, it may still hold the article.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner\w*|sponsor\w*|promo\w*|cookie\w*|consent|notices?|alerts?|popup|modal|newsletter|subscri\w*|comments?|repl(?:y|ies)|disqus|sidebar"
     r"|widget\w*|related|recommend\w*|shar(?:e|ing)|social|menu|nav\w*|breadcrumbs?|footer|masthead|login|search)(?:[\s_-]|$)",
@@ -44,10 +46,27 @@ MOST_TEXT = 0.6
 FEWEST_PAGES = 20
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
-    """(path, text, whether outside any article) for each element, with empty text, and each text block in page order."""
-    page, path, aside, text, at = page or "", [("", "", False)], 0, [], 0
-    close = lambda: (path[-1][1], " ".join(html.unescape("".join(text)).split()), aside > 0)
+class Block(NamedTuple):
+    """An element, with empty text, or a block of text."""
+
+    path: str
+    text: str
+    aside: bool  # surely outside any article
+    doubtful: tuple[tuple[int, str], ...]  # place and path of each element around it that looks foreign to the article
+    marked: bool  # within an article or main element
+
+
+def named_attributes(attributes: str) -> tuple[str, bool]:
+    """The values of class, id and role, and whether the element is hidden."""
+    found = [(name.lower(), a or b or c) for name, a, b, c in ATTRIBUTE.findall(attributes)]
+    hidden = any(name == "hidden" or (name == "aria-hidden" and value.lower() == "true") or (name == "style" and NO_DISPLAY.search(value)) for name, value in found)
+    return " ".join(value for name, value in found if name in ("class", "id", "role")), hidden
+
+
+def parsed(page: str | None) -> Iterator[Block]:
+    """All elements and text blocks in page order."""
+    page, path, aside, text, at = page or "", [("", "", False, (), False)], 0, [], 0
+    close = lambda: Block(path[-1][1], " ".join(html.unescape("".join(text)).split()), aside > 0, *path[-1][3:])
     while True:
         tag = TAG.search(page, at)
         text.append(page[at : tag.start() if tag else len(page)])
@@ -57,12 +76,14 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
         if not name:
             continue
         name = name.lower()
-        if name in INLINE and not (name == "span" and not ending and ASIDE_WORDS.search(attributes)):
+        named, hidden = named_attributes(attributes) if attributes and not ending else ("", False)
+        foreign = bool(named and ASIDE_WORDS.search(named))
+        if name in INLINE and not (name == "span" and not ending and (foreign or hidden)):
             if name in ("br", "img"):
                 text.append(" ")
             if name != "span" or not ending or path[-1][0] != "span":
                 continue
-        if (block := close())[1]:
+        if (block := close()).text:
             yield block
         text.clear()
         if ending:
@@ -74,36 +95,55 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
             continue
         while path[-1][0] == "p" or path[-1][0] == name in ("li", "tr", "td", "dt", "dd", "option"):
             aside -= path.pop()[2]
-        named = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes))
-        out = name in ASIDE or bool(named and ASIDE_WORDS.search(named)) or bool(attributes and HIDDEN.search(attributes)) or (name == "header" and not any(p[0] in ("article", "main") for p in path))
+        out = name in ASIDE or hidden or (name == "header" and not path[-1][4])
         here = f"{path[-1][1]}/{name}" + (f"[{re.sub(r'[0-9/#]+', '', named)}]" if named else "")
-        yield here, "", aside > 0 or out
+        doubtful = (*path[-1][3], (at, here)) if foreign or name == "form" else path[-1][3]
+        marked = path[-1][4] or name in ("article", "main")
+        yield Block(here, "", aside > 0 or out, doubtful, marked)
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
             at = end.start() if end else len(page)
             end = page.find(">", at)
             at = end + 1 if end >= 0 else len(page)
         elif name not in VOID:
-            path.append((name, here, out))
+            path.append((name, here, out, doubtful, marked))
             aside += out
-    if (block := close())[1]:
+    if (block := close()).text:
         yield block
 
 
+def article_like(page: str | None) -> tuple[list[Block], set[int]]:
+    """The elements and text that may belong to an article, and the places of doubtful elements that hold most of the page's text.
+
+    Such an element stays foreign only if an article or main element beside it has text.
+    """
+    found = [b for b in parsed(page) if not b.aside]
+    held, chains, beside = Counter(), {}, {b.doubtful for b in found if b.text and b.marked}
+    for b in found:
+        for k, (at, _) in enumerate(b.doubtful):
+            held[at] += len(b.text)
+            chains[at] = b.doubtful[:k]
+    total = sum(len(b.text) for b in found)
+    return found, {at for at, around in chains.items() if 2 * held[at] > total and not any(around[:k] in beside for k in range(len(around) + 1))}
+
+
 def text_token(path: str, text: str) -> str:
     return f"{path}#{xxhash.xxh64_hexdigest(text)}"
 
 
+def holds(path: str, inner: str) -> bool:
+    return inner == path or inner.startswith(path + "/")
+
+
 def page_tokens(page: str | None) -> Iterator[tuple[str, int, int]]:
     """(token, how often it occurs, characters of article-like text right below it) for one page; the page itself is token ''."""
     times, chars = Counter({"": 1}), Counter()
-    for path, text, aside in blocks(page):
-        if not text:
-            times[path] += not aside
-        elif not aside:
-            times[text_token(path, text)] += 1
-            chars[path] += len(text)
-    return ((token, n, chars[token]) for token, n in times.items() if n)
+    found, kept = article_like(page)
+    for b in found:
+        if all(at in kept for at, _ in b.doubtful):
+            times[text_token(b.path, b.text) if b.text else b.path] += 1
+            chars[b.path] += len(b.text)
+    return ((token, n, chars[token]) for token, n in times.items())
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
@@ -140,11 +180,19 @@ def open_slot(template: list[dict]) -> tuple[str, set[str]]:
     return home, {t["token"] for t in template if t["framed"] and "#" in t["token"] and t["pages"] >= FEWEST_PAGES}
 
 
+def holds(path: str, inner: str) -> bool:
+    return inner == path or inner.startswith(path + "/")
+
+
 def article(page: str | None, home: str, fixed: set[str]) -> str:
-    """The text in a page's open slot; a page without that element gives all its text outside menus and the like."""
-    found = [(path, text) for path, text, aside in blocks(page) if text and not aside]
-    inside = [b for b in found if b[0] == home or b[0].startswith((home + "/", home + "["))] or found
-    return "\n".join(text for path, text in [b for b in inside if not fixed or text_token(*b) not in fixed] or inside)
+    """The text in a page's open slot; a page without such an element gives all its text outside menus and the like."""
+    found, kept = article_like(page)
+    found = [b for b in found if b.text]
+    for home in (home, ""):
+        inside = [b for b in found if holds(home, b.path) and all(at in kept or (home and holds(path, home)) for at, path in b.doubtful)]
+        if inside:
+            break
+    return "\n".join(b.text for b in [b for b in inside if not fixed or text_token(b.path, b.text) not in fixed] or inside)
 
 
 def main_text(pages: DataFrame) -> DataFrame:

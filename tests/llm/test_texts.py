@@ -80,6 +80,17 @@ def test_articles_without_what_surrounds_them(spark):
     assert found[200] == found[201] == "" and found[202] == "plain < text bold"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='home has-sidebar'><p>{}</p><div class='sidebar'>more</div></body>",
+    "<body><article class='post comments-open'><p>{}</p></article><div class='comments'>more</div></body>",
+    "<body><form action='/'><div><p>{}</p></div><div class='ad'>more</div></form></body>",
+    "<body><article data-title='The hidden city'><p>{}</p></article><div hidden>more</div></body>",
+])
+def test_names_and_forms_never_drop_the_article(spark, page):
+    text = "A made-up article that is longer than all around it"
+    assert pages.main_text(spark.createDataFrame([(1, "http://a.example/", page.format(text))], "page_id long, url string, html string")).first()["text"] == text
+
+
 def test_rules_count_words_lines_and_repeats(documents, nothing):
     assert rules.repeated_words(b"a b c x a b c".split()) == 6 and rules.repeated_words(b"a a a a".split()) == 4 and rules.repeated_words([b"a"]) == 0
     assert rules.repeated_lines("a\n\n\nb\na\na ") == 1
