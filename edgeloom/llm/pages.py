@@ -1,12 +1,11 @@
 """The main text of web pages, found by deducing the template that the pages of a host share.
 
 Every element is a token named by its path, and every text block one named by
-its path and content. Tokens that occur equally often on each page of a host
-form a class; the class of those that occur once on every page is the page's
-frame. Other common tokens nest in the frame by their paths. What the template
-leaves open are slots: the article lies in the innermost frame element that
-holds most of the text outside menus, adverts and the like, and text that the
-template itself fixes is not part of it.
+its path and content. Tokens that occur on the same pages of a host form a
+class, and classes nest by the paths of their elements. Text that always comes
+with an element around it is fixed by the template and no part of the article.
+The article lies in the innermost element that most pages have once and that
+holds most of their text outside menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -40,10 +39,12 @@ ASIDE_WORDS = re.compile(
     re.I,
 )
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
-#: A frame element holds the article if it has this share of a host's remaining text.
+#: An element may hold the article if it has this share of the article-like text on its pages.
 MOST_TEXT = 0.6
 #: Fixed text is told from the article only where this many pages show it.
-FEWEST_PAGES = 20
+FEWEST_PAGES = 6
+#: A template lists what at least one in so many pages of the host shows.
+RAREST = 10
 
 
 class Block(NamedTuple):
@@ -135,60 +136,84 @@ def holds(path: str, inner: str) -> bool:
     return inner == path or inner.startswith(path + "/")
 
 
-def page_tokens(page: str | None) -> Iterator[tuple[str, int, int]]:
-    """(token, how often it occurs, characters of article-like text right below it) for one page; the page itself is token ''."""
-    times, chars = Counter({"": 1}), Counter()
+def page_tokens(page: str | None) -> Iterator[tuple[str, int, int, int]]:
+    """(token, how often it occurs, characters of article-like text in it, and on the page) for one page.
+
+    The page itself is token ''. A page without elements shows no template and has no tokens.
+    """
     found, kept = article_like(page)
+    found = [b for b in found if all(at in kept for at, _ in b.doubtful)]
+    times, chars = Counter({"": 1}), Counter()
     for b in found:
-        if all(at in kept for at, _ in b.doubtful):
-            times[text_token(b.path, b.text) if b.text else b.path] += 1
-            chars[b.path] += len(b.text)
-    return ((token, n, chars[token]) for token, n in times.items())
+        times[text_token(b.path, b.text) if b.text else b.path] += 1
+        path = b.path
+        while b.text and path:
+            chars[path] += len(b.text)
+            path = path.rpartition("/")[0]
+    total = sum(len(b.text) for b in found)
+    if any(not b.text for b in found):
+        yield from ((token, n, chars[token], total) for token, n in times.items())
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(``host``, ``template``) from all pages (``host``, ``page_id``, ``html``).
+    """(``host``, ``homes``, ``fixed``) from all pages (``host``, ``page_id``, ``html``): see ``open_slots``.
 
-    An occurrence vector is told by the sum of a hash of each page and count,
-    so that no task needs all pages of a host. A template lists the tokens on
-    at least half of the host's pages, which a page's own length bounds.
+    The pages that show a token are told by the sum of their hashes, so that no
+    task needs all pages of a host. Only tokens on a tenth of the host's pages
+    or more are gathered, and ten times a page's own length bounds those.
     """
 
     def tokens(columns: dict) -> Iterator[tuple]:
         for host, page_id, page in zip(columns["host"], columns["page_id"], columns["html"], strict=True):
-            for token, times, chars in page_tokens(page):
-                yield host, token, xxhash.xxh32_intdigest(f"{page_id} {times}"), chars
-
-    rows = map_batches(pages, "host string, token string, mark long, chars long", tokens, 100)
-    vectors = stored(rows.groupBy("host", "token").agg(F.sum("mark").alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars")), "page-tokens")
-    frames = stored(vectors.where("token = ''").select("host", F.col("vector").alias("frame"), F.col("pages").alias("all")), "frames")
-    common = vectors.join(frames, "host").where("2 * pages >= all").select("host", F.struct("token", (F.col("vector") == F.col("frame")).alias("framed"), "pages", "chars").alias("token"))
-    return stored(common.groupBy("host").agg(F.sort_array(F.collect_list("token")).alias("template")), "templates")
-
-
-def open_slot(template: list[dict]) -> tuple[str, set[str]]:
-    """The element that holds the article, and the text in it that belongs to the template."""
-    below = Counter()
-    for token in template:
-        path = token["token"]
-        while token["chars"] and path:
-            below[path] += token["chars"]
+            mark = xxhash.xxh32_intdigest(str(page_id))
+            for token, times, chars, total in page_tokens(page):
+                yield host, token, mark, times, chars, total
+
+    def slots(columns: dict) -> Iterator[tuple]:
+        for host, template in zip(columns["host"], columns["template"], strict=True):
+            yield host, *open_slots(template)
+
+    rows = map_batches(pages, "host string, token string, mark long, times long, chars long, total long", tokens, 100)
+    sums = [F.sum("mark").alias("vector"), F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"), F.sum("total").alias("total")]
+    vectors = stored(rows.groupBy("host", "token").agg(*sums), "page-tokens")
+    sizes = stored(vectors.where("token = ''").select("host", F.col("pages").alias("all")), "host-sizes")
+    common = vectors.join(sizes, "host").where(f"{RAREST} * pages >= all").select("host", F.struct("token", "vector", "pages", "times", "chars", "total").alias("token"))
+    templates = common.groupBy("host").agg(F.collect_list("token").alias("template"))
+    return stored(map_batches(templates, "host string, homes array<string>, fixed array<string>", slots, 10), "templates")
+
+
+def open_slots(template: list[dict]) -> tuple[list[str], list[str]]:
+    """The elements that may hold the article, innermost first, and the text that belongs to the template.
+
+    Tokens on the same pages form a class. Text is fixed if an element around
+    it, or the page itself, is of its class: then it comes with that element
+    wherever the element occurs. An article that many pages repeat is not
+    fixed, since the elements around it also hold others.
+    """
+    elements = {t["token"]: t for t in template if "#" not in t["token"]}
+    every = elements[""]["pages"]
+    homes = [
+        path for path, t in elements.items()
+        if t["times"] == 1 and 2 * t["pages"] >= every and t["chars"] and t["chars"] >= MOST_TEXT * t["total"] and path.rpartition("/")[2].partition("[")[0] in CONTAINERS
+    ]
+    fixed = []
+    for t in template:
+        path, text, _ = t["token"].partition("#")
+        while text and t["pages"] >= FEWEST_PAGES:
+            if path in elements and (elements[path]["vector"], elements[path]["pages"]) == (t["vector"], t["pages"]):
+                fixed.append(t["token"])
+                break
+            if not path:
+                break
             path = path.rpartition("/")[0]
-    framed = [t["token"] for t in template if t["framed"] and "#" not in t["token"] and t["token"].rpartition("/")[2].partition("[")[0] in CONTAINERS]
-    total = max((below[path] for path in framed), default=0)
-    home = max((path for path in framed if below[path] >= MOST_TEXT * total and total), key=lambda p: (p.count("/"), below[p], p), default="")
-    return home, {t["token"] for t in template if t["framed"] and "#" in t["token"] and t["pages"] >= FEWEST_PAGES}
-
-
-def holds(path: str, inner: str) -> bool:
-    return inner == path or inner.startswith(path + "/")
+    return sorted(homes, key=lambda p: (p.count("/"), elements[p]["chars"], p), reverse=True), fixed
 
 
-def article(page: str | None, home: str, fixed: set[str]) -> str:
+def article(page: str | None, homes: list[str], fixed: set[str]) -> str:
     """The text in a page's open slot; a page without such an element gives all its text outside menus and the like."""
     found, kept = article_like(page)
     found = [b for b in found if b.text]
-    for home in (home, ""):
+    for home in [*homes, ""]:
         inside = [b for b in found if holds(home, b.path) and all(at in kept or (home and holds(path, home)) for at, path in b.doubtful)]
         if inside:
             break
@@ -207,9 +232,9 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def extract(columns: dict) -> Iterator[tuple]:
         slots: dict[str, tuple] = {}
-        for page_id, url, page, of, template in zip(*(columns[c] for c in ("page_id", "url", "html", "host", "template")), strict=True):
+        for page_id, url, page, of, homes, fixed in zip(*(columns[c] for c in ("page_id", "url", "html", "host", "homes", "fixed")), strict=True):
             if of not in slots:
-                slots[of] = open_slot(template or [])
+                slots[of] = (homes or [], set(fixed or []))
             text = article(page, *slots[of])
             yield page_id, url, text, len(text)
 

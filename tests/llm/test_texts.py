@@ -91,6 +91,16 @@ def test_names_and_forms_never_drop_the_article(spark, page):
     assert pages.main_text(spark.createDataFrame([(1, "http://a.example/", page.format(text))], "page_id long, url string, html string")).first()["text"] == text
 
 
+def test_fixed_text_is_told_by_the_pages_that_show_it(spark):
+    # made-up pages of one host: text twice a page, a box on every third page, a repeated article, and odd pages
+    box = "<div class='box'>Made with care</div>"
+    page = "<html><body><div><p>Read on</p><p>{}</p>{}<p>Read on</p></div></body></html>"
+    texts = {i: "The same article again" if i % 4 == 0 else f"Article number {i}" for i in range(24)}
+    rows = [(i, page.format(t, box if i % 3 == 0 else "")) for i, t in texts.items()] + [(100, None), (101, ""), (102, "plain"), (103, "<table><tr><td>Built otherwise</table>")]
+    found = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame([(i, "http://a.example/", p) for i, p in rows], "page_id long, url string, html string")).collect()}
+    assert found == texts | {100: "", 101: "", 102: "plain", 103: "Built otherwise"}
+
+
 def test_rules_count_words_lines_and_repeats(documents, nothing):
     assert rules.repeated_words(b"a b c x a b c".split()) == 6 and rules.repeated_words(b"a a a a".split()) == 4 and rules.repeated_words([b"a"]) == 0
     assert rules.repeated_lines("a\n\n\nb\na\na ") == 1
