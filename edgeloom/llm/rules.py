@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from edgeloom.llm.common import MIX_A, TOKEN, Memo, sampled_labels, summed_vector, table, window_hashes, words_of
+from edgeloom.llm.common import MIX_A, TOKEN, Memo, perhaps_in, summed_vector, table, window_hashes, words_of
 
 BUCKETS = 1 << 16
-TRUSTED_SAMPLE = 20_000
 #: A text is kept if its mean log-ratio a feature (natural logarithm) is at least this.
 LEAST_RATIO = -0.25
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -52,7 +51,10 @@ def repeated_lines(text: str) -> int:
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """For each bucket, the logarithm of its share of trusted text over its share of all text."""
+    """For each bucket, the logarithm of its share of trusted text over its share of all text.
+
+    Trusted are all documents whose ids are in ``trusted``, which may be as many as there are.
+    """
 
     def add(total: np.ndarray, columns: dict) -> None:
         for text, good in zip(columns["text"], columns["trusted"], strict=True):
@@ -61,7 +63,10 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
             if good:
                 total[BUCKETS : 2 * BUCKETS] += counts
 
-    marked = documents.join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("trusted"))), "doc_id", "left")
+    ids = trusted.where("doc_id is not null").select("doc_id").distinct()
+    split = perhaps_in(documents.select("doc_id", "text"), "doc_id", ids).withColumn("_perhaps", F.col("_perhaps") & F.col("doc_id").isNotNull())
+    joined = split.where("_perhaps").join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left").select("text", "trusted")
+    marked = joined.union(split.where("not _perhaps").select("text", F.lit(None).cast("boolean")))
     counts = summed_vector(marked, ["text", "trusted"], 2 * BUCKETS, add)
     raw, target = counts[:BUCKETS], counts[BUCKETS:]
     if not target.any():
@@ -94,12 +99,9 @@ SPACES = " \t\n\r\x0b\x0c"
 
 
 def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's counts and whether it is kept.
-
-    Trusted text is a sample of at most ``TRUSTED_SAMPLE`` documents labelled good.
-    """
+    """Every document's counts and whether it is kept. Trusted text is that of all documents labelled good."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    ratios = log_ratios(documents, sampled_labels(table(spark, tables_dir, "labels"), "quality", 1, TRUSTED_SAMPLE))
+    ratios = log_ratios(documents, table(spark, tables_dir, "labels").where("quality = 1"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         with_rules(documents, ratios).drop("text")

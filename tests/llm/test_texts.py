@@ -101,6 +101,17 @@ def test_fixed_text_is_told_by_the_pages_that_show_it(spark):
     assert found == texts | {100: "", 101: "", 102: "plain", 103: "Built otherwise"}
 
 
+def test_all_trusted_documents_count(spark, tmp_path):
+    n = 40_000
+    spark.range(n).selectExpr("id as doc_id", "concat('word', id) as text").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(0, n, 1, 4).selectExpr("id as doc_id", "1 as quality").write.parquet(str(tmp_path / "labels.parquet"))
+    raw = np.bincount([rules.features(f"word{i}")[0] for i in range(n)], minlength=rules.BUCKETS)
+    share = (raw + 1) / (raw + 1).sum()
+    expected = np.log((raw + rules.BUCKETS * share) / (n + rules.BUCKETS) / share)
+    rows = rules.quality_rules_query(spark, str(tmp_path)).select("doc_id", "log_ratio").collect()
+    assert len(rows) == n and all(abs(r["log_ratio"] - expected[rules.features(f"word{r['doc_id']}")[0]]) < 1e-4 for r in rows)
+
+
 def test_rules_count_words_lines_and_repeats(documents, nothing):
     assert rules.repeated_words(b"a b c x a b c".split()) == 6 and rules.repeated_words(b"a a a a".split()) == 4 and rules.repeated_words([b"a"]) == 0
     assert rules.repeated_lines("a\n\n\nb\na\na ") == 1
