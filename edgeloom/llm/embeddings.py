@@ -14,7 +14,13 @@ from edgeloom.llm.components import Union
 from edgeloom.operators.components import components
 from edgeloom.session import stored
 
-TABLES, ROTATIONS = 8, 2
+ROTATIONS = 2
+#: The chance that a pair at the least cosine meets in no bucket; nearer pairs are missed more rarely.
+MISS = 1e-4
+#: Pairs and tables by which the chance to meet in one table is measured.
+TRIAL_PAIRS, TRIAL_TABLES = 500, 8
+#: As many as the upper bits of a key can tell apart, and stay positive.
+MOST_TABLES = 512
 #: Vectors compared at once at most; a larger bucket is compared block against block.
 BLOCK = 128
 
@@ -29,7 +35,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(n)
 
 
-def bucket_keys(vectors: np.ndarray, labels: np.ndarray, tables: int = TABLES) -> np.ndarray:
+def bucket_keys(vectors: np.ndarray, labels: np.ndarray, tables: int) -> np.ndarray:
     """For each vector and table the keys of two buckets, sorted: its own and the next likeliest.
 
     A table turns the vectors ``ROTATIONS`` times at random and takes the
@@ -37,7 +43,7 @@ def bucket_keys(vectors: np.ndarray, labels: np.ndarray, tables: int = TABLES) -
     the choice was closest. The upper bits of a key are the table's number.
     """
     rng = np.random.default_rng(13)
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    width = padded_width(vectors.shape[1])
     padded, rows = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))), np.arange(len(vectors))
     out = np.empty((len(vectors), tables, 2), np.int64)
     for t in range(tables):
@@ -62,6 +68,31 @@ def bucket_keys(vectors: np.ndarray, labels: np.ndarray, tables: int = TABLES) -
     return np.sort(out, 2).reshape(len(vectors), -1)
 
 
+def padded_width(width: int) -> int:
+    """The power of two that vectors are padded to."""
+    return 1 << max(1, (width - 1).bit_length())
+
+
+def tables_needed(width: int, least: float) -> int:
+    """The number of tables under which a pair at cosine ``least`` is missed with a chance of at most ``MISS``.
+
+    Random pairs at that cosine show how often one table parts them, taken
+    three standard errors high.
+    """
+    rng, labels = np.random.default_rng(17), np.zeros(TRIAL_PAIRS, np.int64)
+    a, b = rng.normal(size=(2, TRIAL_PAIRS, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = least * a + np.sqrt(max(0.0, 1 - least**2)) * b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12)
+    x, y = (bucket_keys(v, labels, TRIAL_TABLES).reshape(TRIAL_PAIRS, TRIAL_TABLES, 2) for v in (a, b))
+    parted = 1 - (x[:, :, :, None] == y[:, :, None]).any((2, 3)).mean()
+    parted = parted + 3 * np.sqrt((parted * (1 - parted) + 1 / x.size) / (TRIAL_PAIRS * TRIAL_TABLES))
+    tables = int(np.ceil(np.log(MISS) / np.log(parted))) if parted < 1 else MOST_TABLES + 1
+    if tables > MOST_TABLES:
+        raise ValueError(f"vectors of {width} numbers at cosine {least} need more than {MOST_TABLES} hash tables")
+    return tables
+
+
 def first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest key that two vectors share in each row; both hold two sorted keys per table."""
     none = np.iinfo(np.int64).max
@@ -90,7 +121,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 
     Two vectors are linked if their labels are equal and their cosine is at
     least ``least``. Null labels and vectors without a direction link with
-    nothing. Equal vectors are one class with a weight, so that copies are
+    nothing. A pair at cosine ``least`` is missed with a chance below ``MISS``.
+    Equal vectors are one class with a weight, so that copies are
     counted but never paired. Ids are expected to be unique and not null.
     """
 
@@ -104,11 +136,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         for i, v in enumerate(columns["vector"]):
             by_size.setdefault(len(v), []).append(i)
         for own in by_size.values():
-            keys = bucket_keys(np.array([np.frombuffer(columns["vector"][i]) for i in own]), np.array([columns["label"][i] for i in own], np.int64))
+            keys = bucket_keys(np.array([np.frombuffer(columns["vector"][i]) for i in own]), np.array([columns["label"][i] for i in own], np.int64), tables[padded_width(len(columns["vector"][own[0]]) // 8)])
             yield from ((columns["first"][i], columns["weight"][i], columns["vector"][i], k) for i, k in zip(own, keys.tolist(), strict=True))
 
     rows = stored(map_batches(vectors.select("vec_id", "embedding", F.col("label").cast("long")), "vec_id long, label long, vector binary", directions), "directions")
     classes = stored(rows.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("weight")), "vector-classes")
+    widths = classes.select((F.octet_length("vector") / 8).cast("int").alias("width")).distinct()
+    padded = F.pow(F.lit(2), F.length(F.bin(F.col("width") - 1))).cast("int")  # few, however many widths there are
+    tables = {r[0]: tables_needed(r[0], least) for r in widths.select(padded).distinct().collect()}
     keyed = stored(map_batches(classes, "first long, weight long, vector binary, keys array<long>", hashed), "vector-keys")
 
     one = keyed.select("first", F.explode(F.array_distinct("keys")).alias("key"))

@@ -63,6 +63,17 @@ def test_vectors_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {r[0]: (count[r[0]], union.find(r[0])) for r in rows}
 
 
+def test_wide_vectors_at_the_least_cosine_are_found(spark):
+    rng = np.random.default_rng(6)
+    a, b = rng.normal(size=(2, 1000, 1024))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.9301 * a + np.sqrt(1 - 0.9301**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(2 * i + k, v.tolist(), 0) for i, pair in enumerate(zip(a, b)) for k, v in enumerate(pair)]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(found) == 2000 and all(r["n_links"] == 1 and r["component_id"] == r["vec_id"] // 2 * 2 for r in found)
+
+
 def test_language_model_knows_exact_counts_and_beats_the_baseline(documents, nothing):
     rows = language_model.score(documents, documents).collect()
     counts = Counter(w for r in documents.collect() for w in [*(r["text"] or "").lower().split(), None])
