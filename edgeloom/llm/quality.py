@@ -102,10 +102,13 @@ class QualityModel:
 def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Word vectors from all documents; the network from at most ``per_class`` labelled ones a class, outside fold 0.
 
-    A fifth of the labelled documents sets the temperature. Without any, all texts score alike.
+    A fifth of the labelled documents sets the temperature. Without any, all texts score as good.
     """
     model = QualityModel(word_vectors(documents))
     rows = labelled_texts(documents, labels, "quality", per_class)
+    if not rows:
+        model.parameters = [np.zeros_like(p) for p in model.parameters[:3]] + [np.full(1, 30.0)]
+        return model
     pooled, y = np.array([model.pooled(t) for t, _ in rows]).reshape(-1, 2 * DIM + 1), np.array([label for _, label in rows], int)
     cut = len(rows) - len(rows) // 5
     model.fit(pooled[:cut], y[:cut])

@@ -144,11 +144,14 @@ def best_cut(margins: np.ndarray, labels: np.ndarray) -> float:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> TextConvolution:
     """Fit on at most ``per_class`` documents a class, outside fold 0; a fifth of them sets the thresholds.
 
-    Without any labelled document the model scores every text 0.5 or close to it.
+    Without any labelled document the model scores every text as clean.
     """
     rows = labelled_texts(documents, labels, "toxic", per_class)
     codes, y = [word_codes(t) for t, _ in rows], np.array([label for _, label in rows], int)
     model, cut = TextConvolution(), len(rows) - len(rows) // 5
+    if not rows:
+        model.out[:], model.bias = 0, np.float32(-30)
+        return model
     model.fit(codes[:cut], y[:cut])
     model.calibrate(codes[cut:], y[cut:])
     return model

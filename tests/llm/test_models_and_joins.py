@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from edgeloom.llm import embeddings, language_model, quality, shingles, toxicity
 from edgeloom.llm.components import Union
 from edgeloom.operators.components import components
@@ -63,6 +64,12 @@ def test_vectors_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {r[0]: (count[r[0]], union.find(r[0])) for r in rows}
 
 
+def test_without_labels_all_documents_pass_the_classifiers(spark, documents, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.without_toxic, corpus_pipeline.of_good_quality):
+        assert stage(spark, documents, str(tmp_path)).count() == documents.count()
+
+
 def test_wide_vectors_at_the_least_cosine_are_found(spark):
     rng = np.random.default_rng(6)
     a, b = rng.normal(size=(2, 1000, 1024))
