@@ -30,17 +30,19 @@ def encoding(path: str) -> tiktoken.Encoding:
     In the file a printable byte stands for itself, and the k-th other byte for character 256 + k.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary = content["model"]["vocab"]
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token != "<|endoftext|>"}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(text: str | None, path: str) -> np.ndarray:
-    """The ids of a whole text; names of special tokens in it are ordinary text."""
-    return np.array(encoding(path).encode_ordinary(text or ""), "<u4")
+    """The ids of a whole text; the name of an added token in it becomes that token."""
+    return encoding(path).encode_to_numpy(text or "", allowed_special="all").astype("<u4")
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:

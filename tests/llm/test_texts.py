@@ -11,7 +11,7 @@ from edgeloom.llm import packing, pages, pieces, rules, sharding
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_files = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
-ODD = ["", " ", "  a  b\n\n c's 12x \t\r\n", "<s> <|endoftext|>", "x\x00 漢字 é 🙂 ▁x ﬁ m². ²", "a" * 300, " " * 50]
+ODD = ["", " ", "  a  b\n\n c's 12x \t\r\n", "<s> <|endoftext|>", "a<|endoftext|>b", "x\x00 漢字 é 🙂 ▁x ﬁ m². ²", "a" * 300, " " * 50]
 
 
 @needs_files
@@ -20,7 +20,6 @@ def test_packing_loses_no_token_and_fills_sequences(documents, nothing):
 
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     assert all(packing.token_ids(t, path).tolist() == library.encode(t, add_special_tokens=False).ids for t in ODD)
     rows = packing.pack(documents, path, 64).collect()
     texts = [r["text"] or "" for r in documents.collect()]
