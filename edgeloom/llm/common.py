@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 MIX_A, MIX_B, MIX_C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
+#: Longer words are rarely repeated, so they aren't remembered: a memo's memory is bounded in scripts without spaces too.
+LONGEST_REMEMBERED = 64
+
+
 class Memo(dict):
     """A bounded per-worker memo: ``memo[key]`` computes a missing value, and a full memo starts afresh."""
 
@@ -22,6 +26,8 @@ class Memo(dict):
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
+        if isinstance(key, (str, bytes)) and len(key) > LONGEST_REMEMBERED:
+            return self.compute(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.compute(key)
