@@ -65,7 +65,7 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
 
     ids = trusted.where("doc_id is not null").select("doc_id").distinct()
     split = perhaps_in(documents.select("doc_id", "text"), "doc_id", ids).withColumn("_perhaps", F.col("_perhaps") & F.col("doc_id").isNotNull())
-    joined = split.where("_perhaps").join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left").select("text", "trusted")
+    joined = split.where("_perhaps").join(ids.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left").select("text", "trusted")
     marked = joined.union(split.where("not _perhaps").select("text", F.lit(None).cast("boolean")))
     counts = summed_vector(marked, ["text", "trusted"], 2 * BUCKETS, add)
     raw, target = counts[:BUCKETS], counts[BUCKETS:]
