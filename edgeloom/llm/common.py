@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,64 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+#: Odd numbers, so that they have an inverse modulo 2**64, and a random number for each byte.
+BASE_BYTES, BASE_WORDS = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * MIX_C)
+WORD_BYTES = np.array([b not in b" \t\n\r\x0b\x0c" for b in range(256)])
+SLICE_BYTES = 1 << 19
+
+
+@lru_cache(maxsize=8)
+def _powers(base: int, bits: int) -> np.ndarray:
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2**64."""
+    return _powers(base, max(n - 1, 1).bit_length())[:n]
+
+
+def run_sums(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each run of values their sum, the k-th one times ``base`` to the k, modulo 2**64."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(base, len(values)))])
+    return (total[ends] - total[starts]) * powers(pow(base, -1, 1 << 64), len(values) + 1)[starts]
+
+
+def hashed_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and a 64-bit hash for each word of all of them, without a Python object a word.
+
+    Words are maximal runs of bytes other than ASCII white space.
+    """
+    joined = b"\n".join(texts)
+    starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    open_sum, open_length = 0, 0  # of a word that the last slice began and did not end
+    for offset in range(0, len(joined), SLICE_BYTES):
+        data = np.frombuffer(joined, np.uint8, min(SLICE_BYTES, len(joined) - offset), offset)
+        edges = np.flatnonzero(np.diff(WORD_BYTES[data], prepend=False, append=False))
+        first, last = edges[::2], edges[1::2]
+        sums = run_sums(BYTE_VALUES[data], BASE_BYTES, first, last)
+        if open_length:
+            if len(first) and first[0] == 0:
+                sums[0] = (open_sum + int(sums[0]) * pow(BASE_BYTES, open_length, 1 << 64)) % (1 << 64)
+                first[0] = -open_length
+            else:
+                starts.append(np.array([offset - open_length]))
+                hashes.append(np.array([open_sum], np.uint64))
+            open_length = 0
+        if len(last) and last[-1] == len(data):
+            open_sum, open_length = int(sums[-1]), len(data) - int(first[-1])
+            first, sums = first[:-1], sums[:-1]
+        starts.append(first + offset)
+        hashes.append(sums)
+    if open_length:
+        starts.append(np.array([len(joined) - open_length]))
+        hashes.append(np.array([open_sum], np.uint64))
+    bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
+    return np.diff(np.searchsorted(np.concatenate(starts), bounds)), mix(np.concatenate(hashes))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table of the folder ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -15,7 +15,6 @@ So a passage that a third of all documents share costs one entry a group.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,47 +22,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.common import arrow_types, hash_words, mix, table, window_hashes
+from edgeloom.llm.common import BASE_WORDS, arrow_types, hashed_texts, mix, run_sums, table
 
 BLOCK = 10
 #: Bytes of text in a group of documents, and in a part of the hash space.
 GROUP_BYTES, PART_BYTES = 8 << 20, 24 << 20
-#: Words of a long text are split so many bytes at a time.
-SLICE_BYTES = 1 << 20
-SPACE = re.compile(rb"[\x20\x09-\x0d]")
 #: The lower 40 bits of a window's hash are sent, and its other bits choose the part.
 LOW = np.uint64((1 << 40) - 1)
 ONE = np.uint64(1)
 
 
-def word_lists(raw: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, a part of it at a time."""
-    start = 0
-    while start < len(raw):
-        end = SPACE.search(raw, start + SLICE_BYTES)
-        end = end.start() if end else len(raw)
-        yield raw[start:end].split()
-        start = end
+class Windows:
+    """Hashes of the windows of all texts of a group, for each word that starts one, and where they are."""
 
+    def __init__(self, texts: list[bytes]):
+        self.counts, hashes = hashed_texts(texts)
+        self.ends = np.cumsum(self.counts)
+        self.place = np.arange(len(hashes)) - np.repeat(self.ends - self.counts, self.counts)
+        self.left = np.repeat(self.counts, self.counts) - self.place
+        self.hashes = hashes
 
-def block_windows(raw: bytes) -> tuple[int, np.ndarray]:
-    """The number of words, and a hash for every window of ``BLOCK`` words."""
-    parts = [hash_words(words) for words in word_lists(raw)]
-    hashes = np.concatenate(parts) if parts else np.empty(0, np.uint64)
-    return len(hashes), window_hashes(hashes, BLOCK)
-
-
-def double_windows(windows: np.ndarray) -> np.ndarray:
-    """A hash for every run of twice ``BLOCK`` words."""
-    return mix(mix(windows[:-BLOCK]) + windows[BLOCK:]) if len(windows) > BLOCK else np.empty(0, np.uint64)
+    def of(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that start a window of ``size`` words, and its hash."""
+        starts = np.flatnonzero(self.left >= size)
+        return starts, mix(run_sums(self.hashes, BASE_WORDS, starts, starts + size))
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes >> np.uint64(40)) % np.uint64(parts)
 
 
-def texts_of(docs: pa.Table) -> list[bytes]:
-    """The texts of a group in the order in which the first of equal runs is told: by id, then by text; null ids last."""
+def texts_of(docs: pa.Table) -> tuple[list, list[bytes]]:
+    """The ids and texts of a group in the order in which the first of equal runs is told: by id, then by text; null ids last."""
     ordered = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return ordered["doc_id"].to_pylist(), [t or b"" for t in ordered["text"].cast(pa.binary()).to_pylist()]
 
@@ -78,13 +68,10 @@ def by_part(parts: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def send_blocks(docs: pa.Table, parts: int) -> pa.Table:
     """A group's windows for each part of the hash space; an odd number marks one that is a block."""
-    found = [np.empty(0, np.uint64)]
-    for raw in texts_of(docs)[1]:
-        windows = block_windows(raw)[1]
-        windows &= ~ONE
-        windows[::BLOCK] |= ONE
-        found.append(windows)
-    values, times = np.unique(np.concatenate(found), return_counts=True)
+    words = Windows(texts_of(docs)[1])
+    starts, windows = words.of(BLOCK)
+    windows = (windows & ~ONE) | (words.place[starts] % BLOCK == 0)
+    values, times = np.unique(windows, return_counts=True)
     # a block that the group holds twice is sent twice, as it is a hit by itself
     values = np.concatenate([values, values[(times > 1) & (values & ONE > 0)]])
     packed = (values & LOW).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
@@ -127,17 +114,17 @@ def send_runs(docs: pa.Table, hits: pa.Table, parts: int) -> pa.Table:
     """The runs around a group's hits, each with the document that holds it first, for each part of the hash space."""
     shift = np.uint64(40)
     known = np.sort(np.concatenate([np.empty(0, np.uint64), *((np.uint64(p) << shift) + np.frombuffer(d, "<u8") for p, d in zip(hits["part"].to_pylist(), hits["data"].to_pylist(), strict=True))]))
-    found, holders = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for doc_id, raw in zip(*texts_of(docs), strict=True):
-        windows = block_windows(raw)[1]
-        if len(windows) > BLOCK:
-            hit = among((part_of(windows, parts) << shift) + ((windows & LOW) >> ONE), known)
-            before = np.concatenate([[0], np.cumsum(hit)])
-            runs = double_windows(windows)[before[BLOCK + 1 :] > before[: -BLOCK - 1]]
-            found.append(runs)
-            holders.append(np.full(len(runs), np.iinfo(np.int64).max if doc_id is None else doc_id))
-    runs, first = np.unique(np.concatenate(found), return_index=True)
-    holder = np.concatenate(holders)[first]
+    ids, texts = texts_of(docs)
+    words = Windows(texts)
+    starts, windows = words.of(BLOCK)
+    hit = np.zeros(len(words.place) + 1, np.int64)
+    hit[starts + 1] = among((part_of(windows, parts) << shift) + ((windows & LOW) >> ONE), known)
+    before = np.cumsum(hit)
+    starts, runs = words.of(2 * BLOCK)
+    around = before[starts + BLOCK + 1] > before[starts]
+    runs, first = np.unique(runs[around], return_index=True)
+    order = np.array([np.iinfo(np.int64).max if i is None else i for i in ids], np.int64)
+    holder = order[np.searchsorted(words.ends, starts[around][first], "right")]
     rows = []
     for part, at in by_part(part_of(runs, parts), parts):
         at = at[np.argsort(holder[at], kind="stable")]
@@ -162,34 +149,29 @@ def cut_repeats(docs: pa.Table, earlier: pa.Table, types: pa.Schema) -> pa.Table
     """A group's documents without the runs that other groups hold earlier, or that it holds earlier itself."""
     ids, texts = texts_of(docs)
     known = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(d, "<u8") for d in earlier["data"].to_pylist())]))
-    counts, runs = [], []
-    for raw in texts:
-        n, windows = block_windows(raw)
-        counts.append(n)
-        runs.append(double_windows(windows))
-    joined = np.concatenate([np.empty(0, np.uint64), *runs])
-    repeated = np.ones(len(joined), bool)
-    repeated[np.unique(joined, return_index=True)[1]] = False
-    repeated |= among(joined, known)
-    rows, start = [], 0
-    for doc_id, raw, n, own in zip(ids, texts, counts, runs, strict=True):
-        at = np.flatnonzero(repeated[start : start + len(own)])
-        start += len(own)
-        steps = np.bincount(at, minlength=n + 1) - np.bincount(at + 2 * BLOCK, minlength=n + 1)
-        gone = np.cumsum(steps)[:n] > 0
-        edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
-        rows.append((doc_id, n, int(gone.sum()), list(zip(edges[::2], edges[1::2], strict=True)), kept_words(raw, ~gone)))
+    words = Windows(texts)
+    starts, runs = words.of(2 * BLOCK)
+    repeated = np.ones(len(runs), bool)
+    repeated[np.unique(runs, return_index=True)[1]] = False
+    at = starts[repeated | among(runs, known)]
+    size = len(words.place) + 1
+    gone = np.cumsum(np.bincount(at, minlength=size) - np.bincount(at + 2 * BLOCK, minlength=size)) > 0
+    rows = []
+    for doc_id, raw, n, end in zip(ids, texts, words.counts.tolist(), words.ends.tolist(), strict=True):
+        own = gone[end - n : end]
+        edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist() if own.any() else []
+        stretches = list(zip(edges[::2], edges[1::2], strict=True))
+        rows.append((doc_id, n, sum(e - s for s, e in stretches), stretches, kept_words(raw, stretches)))
     columns = zip(*rows, strict=True) if rows else [()] * len(types)
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, types, strict=True)], schema=types)
 
 
-def kept_words(raw: bytes, kept: np.ndarray) -> str:
-    parts, start = [], 0
-    for words in word_lists(raw):
-        marks = kept[start : start + len(words)]
-        start += len(words)
-        parts += [b" ".join(words if marks.all() else [words[k] for k in np.flatnonzero(marks)])] if marks.any() else []
-    return b" ".join(parts).decode()
+def kept_words(raw: bytes, gone: list[tuple[int, int]]) -> str:
+    """The words outside the stretches ``gone``, joined by single spaces."""
+    words = raw.split()
+    for start, end in reversed(gone):
+        del words[start:end]
+    return b" ".join(words).decode()
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

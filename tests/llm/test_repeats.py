@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from edgeloom.llm import repeats
+from edgeloom.llm import common, repeats
 
 
 def plain(rows):
@@ -39,13 +39,16 @@ def test_repeats_equal_a_plain_search(spark, monkeypatch, group_bytes):
     assert all(sum(p["end"] - p["start"] for p in r["repeats"]) == r["n_removed"] and all(p["end"] - p["start"] >= 20 for p in r["repeats"]) for r in found)
 
 
-def test_a_long_text_is_split_in_parts(monkeypatch):
-    text = " ".join(f"w{k % 70}" for k in range(900)).encode() + b"x" * 500
-    whole = repeats.block_windows(text)
-    monkeypatch.setattr(repeats, "SLICE_BYTES", 100)
-    n, windows = repeats.block_windows(text)
-    assert n == whole[0] == 900 and (windows == whole[1]).all()
-    assert repeats.kept_words(text, repeats.np.ones(900, bool)).encode() == text
+@pytest.mark.parametrize("size", [1, 7, 64, 1 << 19])
+def test_words_are_hashed_alike_wherever_slices_end(monkeypatch, size):
+    texts = [b"", b" ", b"one two", b"two\n\tone ", b"x" * 300, "é ü é".encode(), b" x" + b"x" * 299, b"a"]
+    expected = [t.split() for t in texts]
+    monkeypatch.setattr(common, "SLICE_BYTES", size)
+    counts, hashes = common.hashed_texts(texts)
+    words = [w for t in expected for w in t]
+    assert counts.tolist() == [len(t) for t in expected] and len(hashes) == len(words)
+    assert len({(w, h) for w, h in zip(words, hashes.tolist(), strict=True)}) == len(set(words)) == len(set(hashes.tolist()))
+    assert common.hashed_texts([])[0].tolist() == []
 
 
 def test_odd_rows_and_no_rows(documents, nothing):
