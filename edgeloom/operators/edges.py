@@ -39,7 +39,9 @@ def pinned_plan(spark: SparkSession):
     the cached edges stay co-partitioned across rounds. Automatic broadcasts
     are switched off as well, because size estimates of checkpointed state are
     unreliable: every broadcast inside the loop is an explicit hint on a side
-    whose row count was checked. The shuffle partition count is set to the
+    whose row count was checked. Checkpoints hand on the filters of all earlier
+    rounds as constraints, which planning would combine ever more slowly, so
+    these are off too. The shuffle partition count is set to the
     run's partition count by :func:`layout_edges`, so every exchange of the
     loop lines up with the cached edges. The previous settings are restored
     on exit.
@@ -47,6 +49,7 @@ def pinned_plan(spark: SparkSession):
     keys = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     # The loop's partition count is pinned later by layout_edges; restore it too.
     saved = {key: spark.conf.get(key, None) for key in [*keys, "spark.sql.shuffle.partitions"]}
@@ -86,14 +89,21 @@ class EdgeLayout:
     edge_count: int
     _cached: list = field(default_factory=list)
     degrees: DataFrame | None = None
+    source_count: int = 0
+    any_negative: bool = False
 
-    def join_state(self, state: DataFrame, state_key: str = "id") -> DataFrame:
+    def join_state(self, state: DataFrame, state_key: str = "id", broadcast_hot: bool = True) -> DataFrame:
         """Join state rows to the out-edges of their vertex.
 
         ``state`` must be hash-partitioned on ``state_key`` into
         ``self.partitions`` partitions for the ordinary edges to join without
         a shuffle. The result has the state's columns plus ``dst`` and
         ``weight`` for every matching edge row.
+
+        With one state row per vertex the hot sources' rows are fewer than
+        partitions. If there may be very many, as when thousands of searches
+        run side by side, ``broadcast_hot=False`` shuffles them instead: each
+        goes once to every slice of its source's edges.
         """
         cold = state.join(
             self.cold, state[state_key] == self.cold["src"], "inner"
@@ -103,9 +113,13 @@ class EdgeLayout:
         hot_state = state.join(
             F.broadcast(self.hot_ids), state[state_key] == self.hot_ids["hot_id"], "left_semi"
         )
-        hot = F.broadcast(hot_state).join(
-            self.hot, hot_state[state_key] == self.hot["src"], "inner"
-        ).drop("src")
+        here = hot_state[state_key] == self.hot["src"]
+        if broadcast_hot:
+            hot = F.broadcast(hot_state).join(self.hot, here, "inner")
+        else:
+            sliced = hot_state.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(self.partitions - 1))))
+            hot = sliced.join(self.hot, (sliced[state_key] == self.hot["src"]) & (sliced["_slice"] == self.hot["slice"]), "inner").drop("_slice")
+        hot = hot.drop("src", "slice")
         return cold.unionByName(hot)
 
     def release(self) -> None:
@@ -133,9 +147,10 @@ def layout_edges(
     flat = edges.select("src", "dst", *columns)
     # One pass gives the out-degrees; the edge count and the largest degree
     # come from the small cached degree table, not from another scan.
-    degrees = flat.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    least = F.min("weight") if "weight" in columns else F.lit(0)
+    degrees = flat.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"), least.alias("least"))
     degrees.persist(StorageLevel.MEMORY_AND_DISK)
-    totals = degrees.agg(F.sum("out_degree").alias("edges"), F.max("out_degree").alias("top")).first()
+    totals = degrees.agg(F.sum("out_degree").alias("edges"), F.max("out_degree").alias("top"), F.count("src").alias("sources"), F.min("least").alias("least")).first()
     edge_count = int(totals["edges"] or 0)
     parts = partitions or run_partitions(spark, edge_count)
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
@@ -152,7 +167,8 @@ def layout_edges(
         cached.append(hot_ids)
         tagged = flat.join(F.broadcast(hot_ids), flat["src"] == hot_ids["hot_id"], "left_outer")
         cold_source = tagged.where(F.col("hot_id").isNull()).drop("hot_id")
-        hot = tagged.where(F.col("hot_id").isNotNull()).drop("hot_id").repartition(parts)
+        hot = tagged.where(F.col("hot_id").isNotNull()).drop("hot_id")
+        hot = hot.withColumn("slice", F.pmod(F.xxhash64("dst", *columns), F.lit(parts)).cast("int")).repartition(parts)
         hot.persist(StorageLevel.MEMORY_AND_DISK)
         hot.count()
         cached.append(hot)
@@ -162,6 +178,7 @@ def layout_edges(
     cached.append(cold)
     if keep_degrees:
         cached.append(degrees)
-        return EdgeLayout(spark, parts, cold, hot, hot_ids, edge_count, cached, degrees)
-    degrees.unpersist()
-    return EdgeLayout(spark, parts, cold, hot, hot_ids, edge_count, cached)
+    else:
+        degrees.unpersist()
+    return EdgeLayout(spark, parts, cold, hot, hot_ids, edge_count, cached, degrees.drop("least") if keep_degrees else None,
+                      int(totals["sources"]), (totals["least"] or 0) < 0)

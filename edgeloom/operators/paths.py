@@ -12,6 +12,10 @@ its value to every neighbour, and a neighbour's row only ever decreases, so
 sending it again can never win; the result is the same as relaxing every edge
 each round while the join shrinks to the frontier.
 
+The state is a base and a log of the rows that changed since. A round reads
+both but writes only the rows that it changes; the log is folded into the base
+now and then, and copies that nothing reads any more are deleted.
+
 Sums are 64-bit; an unreached vertex has no row (or NULL distance in the
 public state shape), never a sentinel value.
 """
@@ -25,10 +29,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import EdgeLayout, layout_edges, pinned_plan
-from edgeloom.session import RoundStore, cut_lineage, spread
+from edgeloom.operators.pointers import climb
+from edgeloom.session import RoundStore, spread
+
 
 class NegativeCycleError(RuntimeError):
-    """Raised when rows still change in the round that proves a negative cycle."""
+    """Raised when rows still change in the round that proves a negative cycle, or when predecessors form a circle.
+
+    In the second case ``state`` is the path state that holds the circle.
+    """
+
+    state: DataFrame | None = None
 
 
 class RoundLimitError(RuntimeError):
@@ -47,24 +58,25 @@ class PathRun:
         return len(self.progress)
 
 
-def _best(distance: Column, hops: Column, prev: Column, payload: dict[str, Column], origin: int) -> Column:
+def _best(distance: Column, hops: Column, prev: Column, payload: dict[str, Column]) -> Column:
     fields = [distance.alias("distance"), hops.alias("hops"), prev.alias("prev")]
     fields += [col.alias(name) for name, col in payload.items()]
-    fields.append(F.lit(origin).alias("origin"))
     return F.struct(*fields)
 
 
-def _packed(state: DataFrame, keys: Sequence[str], payload: Sequence[str], origin: int) -> DataFrame:
-    """Public state shape -> internal shape with one comparable struct."""
+def _packed(state: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Public state shape -> internal shape with one comparable struct. Distances are 64-bit unless they come as decimals."""
+    distance = F.col("distance") if dict(state.dtypes)["distance"].startswith("decimal") else F.col("distance").cast("long")
+    # a renamed id would hide from Spark that the rows are partitioned on it
+    number = F.col("id") if dict(state.dtypes)["id"] == "bigint" else F.col("id").cast("long").alias("id")
     return state.select(
         *keys,
-        F.col("id").cast("long").alias("id"),
+        number,
         _best(
-            F.col("distance").cast("long"),
+            distance,
             F.col("hops").cast("int"),
             F.col("prev").cast("long"),
             {name: F.col(name) for name in payload},
-            origin,
         ).alias("best"),
     )
 
@@ -80,21 +92,6 @@ def _unpacked(state: DataFrame, keys: Sequence[str], payload: Sequence[str]) ->
     )
 
 
-def _restamp(state: DataFrame, keys: Sequence[str], payload: Sequence[str], origin: int) -> DataFrame:
-    """Reset the origin tag of packed rows; a projection keeps the partitioning."""
-    return state.select(
-        *keys,
-        "id",
-        _best(
-            F.col("best.distance"),
-            F.col("best.hops"),
-            F.col("best.prev"),
-            {name: F.col(f"best.{name}") for name in payload},
-            origin,
-        ).alias("best"),
-    )
-
-
 def _offers_packed(joined: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     return joined.select(
         *keys,
@@ -104,7 +101,6 @@ def _offers_packed(joined: DataFrame, keys: Sequence[str], payload: Sequence[str
             F.col("best.hops") + F.lit(1),
             F.col("id"),
             {name: F.col(f"best.{name}") for name in payload},
-            1,
         ).alias("best"),
     )
 
@@ -174,7 +170,7 @@ def best_candidates(state: DataFrame, candidates: DataFrame) -> DataFrame:
     rows = state.where(F.col("distance").isNotNull()).unionByName(
         candidates.select("id", "distance", "hops", "prev")
     )
-    return _unpacked(_least(_packed(rows, (), (), 0), ()), (), ())
+    return _unpacked(_least(_packed(rows, (), ()), ()), (), ())
 
 
 def reachable(state: DataFrame) -> DataFrame:
@@ -189,6 +185,65 @@ def reachable(state: DataFrame) -> DataFrame:
 
 #: Rounds after which the vertices are counted, to tell a negative cycle from a long path.
 LONG_RUN = 50
+#: Tables of changed rows after which they are folded into the base.
+LOG_TABLES = 12
+#: Offers that one task may hold in memory to look up their vertices' rows; more are sorted instead.
+HELD_OFFERS = 500_000
+#: Rows of hot sources that may be broadcast.
+BROADCAST_ROWS = 1_000_000
+#: Stands for "no bound" within a run, since a NULL key equals no other.
+UNBOUNDED = 2_147_483_647
+
+
+class VertexState:
+    """The least row of each vertex, as a base and the rows that later rounds changed.
+
+    All tables are hash-partitioned on the vertex, so neither looking rows up
+    nor folding them needs a shuffle.
+    """
+
+    def __init__(self, store: RoundStore, rows: DataFrame, keys: Sequence[str]):
+        self.store, self.keys = store, keys
+        base, found = store.keep(rows, [F.count(F.lit(1)).alias("rows"), F.sum(F.col("best.distance").cast("decimal(38,0)")).alias("total")])
+        self.tables, self.unused = [base], []
+        self.reached, self.total, self.logged = int(found["rows"]), found["total"] or 0, 0
+
+    def rows(self) -> DataFrame:
+        """All rows of all tables; a vertex that changed has several."""
+        rows = self.tables[0]
+        for table in self.tables[1:]:
+            rows = rows.unionByName(table.select(*self.keys, "id", "best"))
+        return rows
+
+    def least(self) -> DataFrame:
+        return _least(self.rows(), self.keys) if len(self.tables) > 1 else self.tables[0]
+
+    def change(self, offers: DataFrame, hold: bool, metrics: list) -> tuple[DataFrame, dict]:
+        """Log the ``offers`` that are less than their vertex's row; returns them and what was counted over them."""
+        known = self.rows().withColumnRenamed("best", "known")
+        matched = offers.hint("shuffle_hash" if hold else "merge").join(known, [*self.keys, "id"], "left")
+        judged = matched.groupBy(*self.keys, "id").agg(F.min("best").alias("best"), F.min("known").alias("known"))
+        less = judged.where(F.col("known").isNull() | (F.col("best") < F.col("known"))).withColumn("known", F.col("known.distance"))
+        saved = F.col("best.distance").cast("decimal(38,0)") - F.coalesce("known", F.lit(0))
+        changed, found = self.store.keep(less, [F.count(F.lit(1)).alias("improved"), F.count_if(F.col("known").isNull()).alias("new"), F.sum(saved).alias("saved"), *metrics])
+        self.tables.append(changed)
+        self.reached, self.total, self.logged = self.reached + found["new"], self.total + (found["saved"] or 0), self.logged + found["improved"]
+        self.release()
+        if len(self.tables) > LOG_TABLES or self.logged > 2 * self.reached:
+            self.fold()
+        return changed.select(*self.keys, "id", "best"), found
+
+    def fold(self) -> DataFrame:
+        """Make one base of all tables. The old ones stay until the next change, whose offers still read the last."""
+        if len(self.tables) > 1:
+            self.unused += self.tables
+            self.tables, self.logged = [self.store.keep(self.least())[0]], 0
+        return self.tables[0]
+
+    def release(self) -> None:
+        for table in self.unused:
+            self.store.drop(table)
+        self.unused = []
 
 
 def run_rounds(
@@ -204,11 +259,14 @@ def run_rounds(
     hot_limit: int | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
     round_limit: int | None = None,
+    first: DataFrame | None = None,
+    from_source: bool = False,
 ) -> PathRun:
     """Run path rounds from ``start`` until nothing changes or ``max_rounds``.
 
     ``start`` holds reached rows: ``keys``, ``id``, ``distance``, ``hops``,
-    ``prev`` and ``payload`` columns. Every start row sends offers in round 1.
+    ``prev`` and ``payload`` columns. Every start row sends offers in round 1,
+    or only those whose ids are in ``first``.
     ``keys`` run independent searches side by side (one per key value), and
     ``payload`` columns travel with the winning offer. ``bound`` names an
     integer key column limiting the rounds of each search (NULL: unbounded).
@@ -218,6 +276,10 @@ def run_rounds(
     count is only computed when a run gets that far. ``on_round`` receives
     each round's state in the public shape, for saving snapshots. A run that
     isn't done after ``round_limit`` rounds fails with :class:`RoundLimitError`.
+
+    With ``from_source`` the start rows are sources that nothing led to yet. Then
+    a circle of predecessors proves a negative cycle, which a run over negative
+    weights looks for after 8, 16, 32... rounds, long before ``fail_round``.
     """
     if max_rounds is not None and max_rounds < 0:
         raise ValueError("max_rounds must be >= 0")
@@ -226,69 +288,72 @@ def run_rounds(
     with pinned_plan(spark):
         layout = layout_edges(spark, edges, ("weight",), hot_limit=hot_limit)
         try:
-            return _loop(spark, layout, RoundStore(), start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit)
+            return _loop(spark, layout, RoundStore(), start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit, first, from_source)
         finally:
             layout.release()
 
 
-def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit=None) -> PathRun:
+def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit, first, from_source) -> PathRun:
     parts = layout.partitions
-    packed = _packed(start, keys, payload, 1)
-    # Resolve repeated start rows to one per vertex, hash-partitioned on id.
-    # State is hash-partitioned on its full key; with run keys the frontier is
-    # reshuffled by vertex for the edge join, while the state itself never moves.
-    state = cut_lineage(packed.repartition(parts, *keys, "id").groupBy(*keys, "id").agg(F.min("best").alias("best")))
+    # Resolve repeated start rows to one per vertex. The state never moves: only offers are
+    # shuffled, and with run keys the changed rows, which meet the edges by vertex.
+    if bound is not None:
+        start = start.withColumn(bound, F.coalesce(F.col(bound).cast("int"), F.lit(UNBOUNDED)))
+    public = lambda rows: _unpacked(rows, keys, payload) if bound is None else _unpacked(rows, keys, payload).withColumn(bound, F.nullif(bound, F.lit(UNBOUNDED)))
+    packed = _packed(start, keys, payload).repartition(parts, *keys, "id")
+    state = VertexState(store, packed.groupBy(*keys, "id").agg(F.min("best").alias("best")), keys)
+    changed, changed_rows = state.tables[0], state.reached
+    if first is not None:
+        changed = changed.join(first.select("id").distinct(), "id", "left_semi")
     progress: list[dict] = []
     fail_at = None
     round_no = 0
     active = True
+    going_on, endless = F.lit(True), F.lit(True)
     while active and (max_rounds is None or round_no < max_rounds):
         round_no += 1
-        changed = F.col("best.origin") == 1
-        frontier = state.where(changed)
         if bound is not None:
-            frontier = frontier.where(F.col(bound).isNull() | (F.col(bound) >= round_no))
-        joined = layout.join_state(frontier)
-        offers = _offers_packed(joined, keys, payload)
-        best_offers = _least(offers, keys)
-        merged = _least(_restamp(state, keys, payload, 0).unionByName(best_offers), keys)
-        still = endless = changed
-        if bound is not None:
-            still = changed & (F.col(bound).isNull() | (F.col(bound) > round_no))
-            endless = changed & F.col(bound).isNull()
-        new_state, metrics = store.keep(
-            merged,
-            [
-                F.count(F.lit(1)).alias("reached"),
-                F.count_if(changed).alias("improved"),
-                F.count_if(still).alias("active"),
-                F.count_if(endless).alias("endless"),
-                F.sum(F.col("best.distance").cast("decimal(38,0)")).alias("total_distance"),
-            ],
-        )
-        state = new_state
-        stats = {
-            "round": round_no,
-            "reached": int(metrics["reached"]),
-            "improved": int(metrics["improved"]),
-            "total_distance": metrics["total_distance"],
-        }
-        progress.append(stats)
+            changed = changed.where(F.col(bound) >= round_no)
+            going_on = F.col(bound) > round_no
+            endless = F.col(bound) == UNBOUNDED
+        joined = layout.join_state(changed, broadcast_hot=not keys or changed_rows <= BROADCAST_ROWS)
+        offers = _least(_offers_packed(joined, keys, payload), keys)
+        hold = changed_rows * layout.edge_count <= HELD_OFFERS * parts * max(layout.source_count, 1)
+        changed, metrics = state.change(offers, hold, [F.count_if(going_on).alias("active"), F.count_if(endless).alias("endless")])
+        changed_rows = int(metrics["improved"])
+        progress.append({"round": round_no, "reached": state.reached, "improved": changed_rows, "total_distance": state.total})
         if on_round is not None:
-            on_round(round_no, _unpacked(state, keys, payload))
-        if metrics["endless"] > 0 and fail_round is not None:
+            on_round(round_no, public(state.least()))
+        if metrics["endless"] > 0 and layout.any_negative:
             # Only searches without a bound have to end by themselves. N is
             # counted once a run is long, or as long as its reached set is large.
-            if fail_at is None and (not callable(fail_round) or round_no >= min(stats["reached"], LONG_RUN)):
+            if from_source and not keys and round_no >= 8 and round_no & (round_no - 1) == 0:
+                now = public(state.least())
+                circle = predecessor_circles(now).first()
+                if circle:
+                    error = NegativeCycleError(f"vertex {circle['id']} is on a negative cycle")
+                    error.state = now
+                    raise error
+            if fail_round is not None and fail_at is None and (not callable(fail_round) or round_no >= min(state.reached, LONG_RUN)):
                 fail_at = fail_round() if callable(fail_round) else fail_round
             if fail_at is not None and round_no >= fail_at:
-                raise NegativeCycleError(
-                    f"round {round_no} still changed {metrics['endless']} rows: negative cycle"
-                )
+                raise NegativeCycleError(f"round {round_no} still changed {metrics['endless']} rows: negative cycle")
         active = int(metrics["active"]) > 0
         if active and round_limit is not None and round_no >= round_limit and (max_rounds is None or round_no < max_rounds):
             raise RoundLimitError(f"not done after {round_no} rounds")
-    return PathRun(_unpacked(state, keys, payload), progress)
+    final = state.fold()
+    state.release()
+    return PathRun(public(final), progress)
+
+
+def predecessor_circles(state: DataFrame) -> DataFrame:
+    """(``id``) of the vertices whose predecessors lead back to them.
+
+    In a run from a source a row is only replaced by a cheaper one, so the
+    weights of such a circle sum to less than zero.
+    """
+    found = climb(state.select("id", F.when(F.col("hops") > 0, F.col("prev")).alias("up")))
+    return found.where("open").select(F.col("top").alias("id")).distinct()
 
 
 def shortest_paths(
@@ -315,4 +380,4 @@ def shortest_paths(
         return int(vertex_count(edges).first()["n"])
 
     fail = count_vertices if max_hops is None else None
-    return run_rounds(spark, edges, start, max_rounds=max_hops, fail_round=fail, hot_limit=hot_limit, round_limit=round_limit)
+    return run_rounds(spark, edges, start, max_rounds=max_hops, fail_round=fail, hot_limit=hot_limit, round_limit=round_limit, from_source=True)

@@ -29,7 +29,7 @@ def _vertex_total(edges: DataFrame):
 
 def converged_paths(spark: SparkSession, edges: DataFrame, source: int | None, **kw) -> PathRun:
     """Shortest paths from ``source`` until no row changes; fails on a negative cycle."""
-    return run_rounds(spark, edges, source_state(edges, source), fail_round=_vertex_total(edges), **kw)
+    return run_rounds(spark, edges, source_state(edges, source), fail_round=_vertex_total(edges), from_source=True, **kw)
 
 
 def hop_distances(spark: SparkSession, edges: DataFrame, source: int) -> DataFrame:

@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators import components, graph, paths, rank, reach, routes, sketches
-from edgeloom.plans import jobs, launches, requests, snapshots
+from edgeloom.operators import components, cycles, graph, paths, rank, reach, routes, sketches
+from edgeloom.plans import jobs, launches, maintenance, requests, snapshots
 from edgeloom.session import stored, work_dir
 from edgeloom.sources import edge_text, results
 from edgeloom.sources.results import PATH_STATE, RANK_STATE
@@ -209,6 +209,27 @@ def signed_shortest_paths_query(spark, tables_dir):
     )
 
 
+def negative_cycle_report_query(spark, tables_dir):
+    """Vertices of the valid raw lines that hub 1 can reach ever more cheaply; one negative cycle is written as proof."""
+    endless, cycle = cycles.endless_distances(spark, _valid_line_edges(spark, tables_dir), SOURCE)
+    if cycle is not None:
+        cycle.write.parquet(work_dir(spark, "negative-cycle"))
+    return endless
+
+
+def hub_paths_job_query(spark, tables_dir):
+    """Paths from every hub, each search converged within 45 rounds or reported as stopped."""
+    return maintenance.hub_paths_job(spark, links(spark, tables_dir), HUBS, 45, work_dir(spark, "hub-paths"))
+
+
+def incremental_shortest_paths_job_query(spark, tables_dir):
+    """Converged paths from hub 1, saved and then brought up to date with the log of link changes."""
+    edges = links(spark, tables_dir)
+    saved = work_dir(spark, "paths-before")
+    results.save_state(routes.converged_paths(spark, edges, SOURCE).state, saved)
+    return maintenance.update_paths_job(spark, saved, edges, table(spark, tables_dir, "link_changes"), SOURCE, work_dir(spark, "paths-after"))
+
+
 def path_progress_query(spark, tables_dir):
     run = routes.converged_paths(spark, links(spark, tables_dir), SOURCE)
     rows = [(p["round"], p["reached"], p["improved"]) for p in run.progress]

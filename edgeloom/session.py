@@ -91,6 +91,14 @@ class RoundStore:
         kept = df.observe(observation, *columns).checkpoint(eager=True)
         return kept, observation.get
 
+    def drop(self, kept: DataFrame) -> None:
+        """Delete the files of a copy that :meth:`keep` returned, once nothing reads it any more."""
+        written = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        if written.isDefined():
+            context = kept.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(written.get())
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` dealt out evenly, without the partitioning of its checkpoint or join.
