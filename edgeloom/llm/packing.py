@@ -62,15 +62,14 @@ def sum_of_squares(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
     bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     out, made = [], 0
     for size in lengths:
-        # the change of the sum, halved: one bin leaves its gap, and one comes to the gap that is left
-        change = count[: capacity - size + 1] - count[size:]
-        change[0] = -count[size]
-        if size < capacity:
-            change[1:] += 1
+        # the change of the sum for each gap that could be left: one bin leaves its gap, and one comes to the gap that is left
+        change = 2 * (count[: capacity - size + 1] - count[size:]) + 2
+        change[0] = 1 - 2 * count[size]
         fits = count[size:] > 0
-        change[-1] = count[capacity - size] if size < capacity else 0
+        # a new bin leaves no gap behind
+        change[-1] = 2 * count[capacity - size] + 1 if size < capacity else 0
         fits[-1] = True
-        left = int(np.where(fits, change, capacity * len(lengths) + 1).argmin())
+        left = int(np.where(fits, change, 4 * len(lengths) + 4).argmin())
         gap = left + size
         if gap == capacity:
             home, made = made, made + 1

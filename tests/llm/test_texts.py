@@ -41,6 +41,20 @@ def test_pieces_fit_bins_exactly():
     assert packing.cut(10, 4) == [(0, 2), (2, 4), (6, 4)] and packing.cut(8, 4) == [(0, 4), (4, 4)] and packing.cut(3, 4) == [(0, 3)]
 
 
+def test_every_piece_goes_where_the_sum_of_squares_is_least():
+    pick = np.random.default_rng(4)
+    for _ in range(200):
+        lengths = pick.integers(1, 11, 25).tolist()
+        gaps = []
+        for size, (home, offset) in zip(lengths, packing.sum_of_squares(lengths, 10), strict=True):
+            total = lambda gaps: sum(gaps.count(g) ** 2 for g in set(gaps) - {0})
+            choices = [total(gaps[:k] + [g - size] + gaps[k + 1 :]) for k, g in enumerate(gaps) if g >= size] + [total([*gaps, 10 - size])]
+            gaps += [10] * (home == len(gaps))
+            assert gaps[home] == 10 - offset
+            gaps[home] -= size
+            assert total(gaps) == min(choices)
+
+
 @needs_files
 def test_pieces_equal_the_library(documents, nothing):
     import sentencepiece
