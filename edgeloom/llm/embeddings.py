@@ -21,8 +21,10 @@ MISS = 1e-4
 TRIAL_PAIRS, TRIAL_TABLES = 500, 8
 #: As many as the upper bits of a key can tell apart, and stay positive.
 MOST_TABLES = 512
-#: Vectors compared at once at most; a larger bucket is compared block against block.
-BLOCK = 128
+#: Vectors of a bucket that one task holds; a larger bucket is compared block against block.
+BLOCK = 2048
+#: Vectors compared with all others of their task at once.
+TILE = 64
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -121,7 +123,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 
     Two vectors are linked if their labels are equal and their cosine is at
     least ``least``. Null labels and vectors without a direction link with
-    nothing. A pair at cosine ``least`` is missed with a chance below ``MISS``.
+    nothing, nor do vectors of different lengths with each other. A pair at cosine ``least`` is missed with a chance below ``MISS``.
     Equal vectors are one class with a weight, so that copies are
     counted but never paired. Ids are expected to be unique and not null.
     """
@@ -152,19 +154,22 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         keyed.select("*", F.explode(F.array_distinct("keys")).alias("key")).join(blocks, "key")
         .withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "first", "weight", "vector", "keys")
+        .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "first", "weight", "vector", "keys", F.octet_length("vector").alias("size"))
     )
+    place = ["key", "size", "i", "j"]
     schema = "a long, b long, n long"
     types = arrow_types(vectors.sparkSession, schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (key, i, j), c in sorted_groups(batches, ["key", "i", "j"]):
-            if len({len(v) for v in c["vector"]}) > 1:
-                raise ValueError("vectors of one label differ in length")
+        for (key, _, i, j), c in sorted_groups(batches, place):
             v, keys, block = np.array([np.frombuffer(x) for x in c["vector"]]), np.array(c["keys"]), np.array(c["block"])
-            x, y = np.nonzero(np.triu(v @ v.T >= least, 1) & ((block[:, None] != block[None]) | (i == j)))
-            new = first_shared(keys[x], keys[y]) == key  # pairs that meet in several buckets count in the first
-            x, y = x[new], y[new]
+            pairs = []
+            for start in range(0, len(v), TILE):
+                near = np.triu(v[start : start + TILE] @ v[start:].T >= least, 1) & ((block[start : start + TILE, None] != block[None, start:]) | (i == j))
+                x, y = (at + start for at in np.nonzero(near))
+                new = first_shared(keys[x], keys[y]) == key  # pairs that meet in several buckets count in the first
+                pairs.append((x[new], y[new]))
+            x, y = (np.concatenate(side) for side in zip(*pairs, strict=True))
             weight, first, union = np.array(c["weight"]), c["first"], Union()
             found = np.bincount(x, weight[y], len(first)) + np.bincount(y, weight[x], len(first))
             out = [(first[k], None, int(found[k])) for k in np.flatnonzero(found)]
@@ -172,7 +177,6 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
             if out:
                 yield as_batch(out, types)
 
-    place = ["key", "i", "j"]
     found = stored(members.repartition(*place).sortWithinPartitions(*place, "first").mapInArrow(compare, schema), "vector-links")
     counts = found.groupBy("a").agg(F.sum("n").alias("linked"))
     groups = components(found.where("b is not null").select("a", "b"))

@@ -64,6 +64,12 @@ def test_vectors_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {r[0]: (count[r[0]], union.find(r[0])) for r in rows}
 
 
+def test_vectors_of_different_lengths_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [1.0, 0.0, 0.0], 0), (4, [1.0, 0.01, 0.0], 0), (5, [1.0], 0)]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_without_labels_all_documents_pass_the_classifiers(spark, documents, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     for stage in (corpus_pipeline.without_toxic, corpus_pipeline.of_good_quality):
