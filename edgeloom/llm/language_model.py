@@ -2,10 +2,14 @@
 
 The filter holds counts on a rough logarithmic scale: an n-gram whose count
 reaches step s is entered once for each step up to s, and probing the steps in
-turn gives the count back, a little high at times but never low. The filter is
-built in slices, one per range of hashes, and its size follows the corpus. At
-most ``FILTER_BYTES`` of it are broadcast at once: a larger filter is probed in
-several passes over the texts, and what they find is joined for each text.
+turn gives the count back, a little high at times but never low.
+
+The filter grows with the corpus, so it is cut into slices by ranges of hashes.
+Texts are read in chunks. A chunk sends each slice the n-grams that fall into
+it, each once, with its count in texts to learn from. The task that holds a
+slice enters them, probes the finished slice for every n-gram it was sent, and
+returns the steps in the same order. So each n-gram of a chunk travels once and
+its step once, however large the corpus is, and no task holds more than a slice.
 """
 
 from __future__ import annotations
@@ -18,21 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.common import MIX_A, MIX_C, arrow_types, as_batch, fold, hash_words, map_batches, mix, sorted_groups, table, words_of
+from edgeloom.llm.common import MIX_A, MIX_C, arrow_types, as_batch, fold, hashed_texts, mix, sorted_groups, table
 from edgeloom.session import stored
 
-FILTER_BYTES = 1 << 26
 BITS_PER_ENTRY, PROBES = 8, 5
-#: Words whose exact counts are broadcast; the counts of all others are joined.
-COMMON_WORDS = 1_000_000
-#: Bytes of text per slice. A token takes two or more and fills at most a byte of either order's filter.
-TEXT_PER_SLICE = 7_000_000
-#: Places in a text that every pass reports, so that the gaps between reported places fit a byte.
-MILESTONE = 255
-TOKENS_AT_ONCE = 2_000_000
+#: Bytes of text per slice and per chunk; a longer text is a chunk of its own.
+TEXT_PER_SLICE, TEXT_PER_CHUNK = 7_000_000, 8_000_000
+#: Bytes of an n-gram's hash that are sent to a slice, after the bits that name the slice.
+KEY_BYTES = 5
 #: How much a pair of words leans on the count of its second word: by a fixed weight, and by the first word's count.
 FIXED_WEIGHT, SHARE = 5.0, 1.0
-START, END = np.uint64(0x51A27), np.uint64(0xE2D)
+START, END = mix(np.arange(2, dtype=np.uint64) + MIX_C)
 
 
 def scale() -> np.ndarray:
@@ -48,66 +48,37 @@ STEPS = scale()
 VALUES = np.concatenate([[0.0], (STEPS[:-1] + STEPS[1:] - 1) / 2])
 
 
-def place(a: np.ndarray, b: np.ndarray, probe: int, bits: np.ndarray) -> np.ndarray:
-    """A key's place at a probe, within a slice of fewer than 2**32 bits."""
-    return ((a + np.uint64(probe) * b) >> np.uint64(32)) * bits >> np.uint64(32)
-
-
-def seeds(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+def places(keys: np.ndarray, step: int, bits: int) -> Iterator[np.ndarray]:
+    """The keys' places for a step, one array for each probe, among fewer than 2**32 bits."""
     a = mix(keys + np.uint64(step * int(MIX_C) % 2**64))
-    return a, mix(a) | np.uint64(1)
+    b = mix(a) | np.uint64(1)
+    for _ in range(PROBES):
+        yield (a >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)
+        a = a + b
 
 
-def filter_slice(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The bits of distinct keys and their counts."""
+def filter_slice(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int = BITS_PER_ENTRY) -> np.ndarray:
+    """The bits, one a byte, of distinct keys and their counts."""
     steps = np.searchsorted(STEPS, counts, "right")
-    size = max(8, -(-int(steps.sum()) * BITS_PER_ENTRY // 8))
-    bits = np.zeros(8 * size, bool)
+    bits = np.zeros(max(64, int(steps.sum()) * bits_per_entry), bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
-        a, b = seeds(keys[steps >= step], step)
-        for probe in range(PROBES):
-            bits[place(a, b, probe, np.uint64(8 * size))] = True
-    return np.packbits(bits).tobytes()
-
-
-@dataclass
-class FilterPart:
-    """Neighbouring slices of the filter, end to end, for words and for pairs."""
-
-    data: np.ndarray
-    starts: np.ndarray  # by order and slice, in bytes
-    sizes: np.ndarray  # 0 for slices of other parts
-
-    def steps(self, keys: np.ndarray, order: int, first: int, last: int) -> np.ndarray:
-        """The highest step of each key, found by probing one step after the other from ``first`` until one is missing."""
-        own = (keys >> np.uint64(65 - self.starts.shape[1].bit_length())).astype(np.int64)
-        start, bits = (x[order - 1][own].astype(np.uint64) * np.uint64(8) for x in (self.starts, self.sizes))
-        found, left = np.full(len(keys), first - 1), np.flatnonzero(bits)
-        for step in range(first, last + 1):
-            a, b = seeds(keys[left], step)
-            here = np.arange(len(left))
-            for probe in range(PROBES):
-                at = start[left[here]] + place(a[here], b[here], probe, bits[left[here]])
-                here = here[(self.data[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)) & 0x80 != 0]
-            left = left[here]
-            if not len(left):
-                break
-            found[left] = step
-        return found
-
-    def levels(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """The step of each key's count, 0 for keys of other parts. Keys past the second step are frequent, so each of them is probed once however often it occurs."""
-        found = self.steps(keys, order, 1, 2)
-        more = np.flatnonzero(found == 2)
-        distinct, at = np.unique(keys[more], return_inverse=True)
-        found[more] = self.steps(distinct, order, 3, len(STEPS) - 1)[at]
-        return found
-
-    def levels_of_tokens(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The steps of each word, of the word before it, and of the two as a pair."""
-        distinct = np.unique(np.append(words, START))
-        alone = self.levels(distinct, 1)
-        return alone[np.searchsorted(distinct, words)], alone[np.searchsorted(distinct, before)], self.levels(pair_keys(before, words), 2)
+        for at in places(keys[steps >= step], step, len(bits)):
+            bits[at] = True
+    return bits
+
+
+def probed_steps(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest step of each key, found by probing one step after the other until one is missing; 0 for none."""
+    found, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    for step in range(1, len(STEPS)):
+        held = np.ones(len(left), bool)
+        for at in places(keys[left], step, len(bits)):
+            held &= bits[at]
+        left = left[held]
+        if not len(left):
+            break
+        found[left] = step
+    return found
 
 
 @dataclass
@@ -129,216 +100,159 @@ class Smoothing:
         return np.log10((np.minimum(of_pair, of_before) + lean * single) / (of_before + lean))
 
 
-def packed_levels(levels: np.ndarray) -> bytes:
-    """The steps above 0, at milestones and at the end, as gaps between their places and then the steps, a byte each."""
-    told = levels > 0
-    told[::MILESTONE] = told[-1] = True
-    at = np.flatnonzero(told)
-    return np.concatenate([np.diff(at, prepend=0), levels[at]]).astype(np.uint8).tobytes()
-
+def token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens, each text closed by an end; of each token with the one before it; and each text's first place."""
+    sizes, hashes = hashed_texts([(t or "").encode().lower() for t in texts])
+    ends = np.cumsum(sizes)
+    words, starts = np.insert(hashes, ends, END), ends - sizes + np.arange(len(sizes))
+    before = np.concatenate([[START], words[:-1]])
+    before[starts] = START
+    return words, mix(before * MIX_A + mix(words)), starts
 
-def packed_texts(levels: tuple[np.ndarray, np.ndarray, np.ndarray], starts: np.ndarray) -> list[bytes]:
-    """For each text the packed steps of its start, its words and its pairs."""
-    of_word, of_before, of_pair = levels
-    return [packed_levels(np.concatenate([of_before[a : a + 1], of_word[a:b], of_pair[a:b]])) for a, b in zip(starts, [*starts[1:], len(of_word)], strict=True)]
 
+def distinct_keys(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, without their last bit, and how often each occurs where ``learn`` is 1."""
+    tagged = np.sort(keys & ~np.uint64(1) | learn.astype(np.uint64))
+    first = np.flatnonzero(np.diff(tagged >> np.uint64(1), prepend=~np.uint64(0)))
+    return tagged[first] & ~np.uint64(1), np.add.reduceat((tagged & np.uint64(1)).astype(np.int64), first)
 
-def joined_levels(parts: list[bytes]) -> np.ndarray:
-    """The steps of a text's places from what all passes found; each place is above 0 in one of them at most."""
-    levels = np.zeros(0, np.int64)
-    for part in parts:
-        gaps, found = np.frombuffer(part, np.uint8).reshape(2, -1).astype(np.int64)
-        at = np.cumsum(gaps)
-        levels = levels if len(levels) else np.zeros(at[-1] + 1, np.int64)
-        levels[at] += found
-    return levels
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """A byte for each count, and after those eight more for each count from 255 on."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<i8").tobytes()
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before * MIX_A + mix(words))
 
+def unpacked_counts(data: bytes, size: int) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, size).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, "<i8", offset=size)
+    return counts
 
-def token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, each text closed by an end; of the tokens before them; and each text's first place."""
-    parts = [np.append(mix(hash_words(words_of(t))), END) for t in texts]
-    starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])[:-1]]).astype(np.int64)
-    words = np.concatenate(parts)
-    before = np.concatenate([[START], words[:-1]])
-    before[starts] = START
-    return words, before, starts
 
+def short_keys(keys: np.ndarray, slices: int) -> np.ndarray:
+    """The part of each key that tells it from others of its slice."""
+    return keys << np.uint64(slices.bit_length() - 1) >> np.uint64(64 - 8 * KEY_BYTES)
 
-def count_ngrams(docs: DataFrame, slices: int) -> DataFrame:
-    """For each slice and order: the filter's bytes, its weight, and for single words all hashes with exact counts."""
-    shift = np.uint64(65 - slices.bit_length())
-    types = arrow_types(docs.sparkSession, "slice int, ngram int, keys binary, counts binary")
-    out_schema = "slice int, ngram int, data binary, weight double, words array<long>, counts array<long>"
-    out_types = arrow_types(docs.sparkSession, out_schema)
 
-    def parts(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
-        for order, arrays in held.items():
-            keys, counts = np.unique(np.concatenate(arrays), return_counts=True)
-            cuts = np.searchsorted(keys >> shift, np.arange(slices + 1, dtype=np.uint64))
-            rows = [(s, order, keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            if rows:
-                yield as_batch(rows, types)
+def chunks_of(rows: DataFrame) -> DataFrame:
+    """The texts in rows of some megabytes, numbered and stored, since they are read twice and must keep their order."""
+    kind = dict(rows.dtypes)["doc_id"]
+    schema = f"size long, doc_id array<{kind}>, text array<string>, learn array<boolean>, wanted array<boolean>"
+    types = arrow_types(rows.sparkSession, schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {1: [], 2: []}, 0
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                words, before, starts = token_stream(batch["text"].slice(start, 200).to_pylist())
-                held[1] += [words, np.full(len(starts), START)]
-                held[2].append(pair_keys(before, words))
-                size += len(words)
-                if size >= TOKENS_AT_ONCE:
-                    yield from parts(held)
-                    held, size = {1: [], 2: []}, 0
-        if size:
-            yield from parts(held)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (s, order), c in sorted_groups(batches, ["slice", "ngram"]):
-            keys, counts = np.frombuffer(b"".join(c["keys"]), np.uint64), np.frombuffer(b"".join(c["counts"]), "<u4").astype(np.int64)
-            by = np.argsort(keys, kind="stable")
-            keys, counts = keys[by], counts[by]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            keys, counts = keys[first], np.add.reduceat(counts, first)
-            data = filter_slice(keys, counts)
-            if order == 1:
-                real = keys != START
-                keys, counts = keys[real], counts[real]
-                yield as_batch([(s, order, data, float(VALUES[np.searchsorted(STEPS, counts, "right")].sum()), keys.view(np.int64).tolist(), counts.tolist())], out_types)
-            else:
-                yield as_batch([(s, order, data, 0.0, [], [])], out_types)
-
-    schema = "slice int, ngram int, keys binary, counts binary"
-    return docs.select("text").mapInArrow(count, schema).repartition(slices, "slice").sortWithinPartitions("slice", "ngram").mapInArrow(merge, out_schema)
-
-
-def learnt(training: DataFrame) -> tuple[DataFrame, int, Smoothing, DataFrame]:
-    """The filter for the texts of ``training`` (``slice``, ``ngram``, ``data``), its number of slices, the totals, and all words with exact counts."""
-    size = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    slices = 1 << max(3, (size // TEXT_PER_SLICE).bit_length())
-    counted = stored(count_ngrams(training, slices), "ngram-counts")
-    pairs = counted.where("ngram = 1").select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
-    words = stored(pairs.select(F.col("w.words").alias("word"), F.col("w.counts").alias("n")), "word-counts")
-    total, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    weight = counted.agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0]
-    return counted.select("slice", "ngram", "data"), slices, Smoothing(max(weight, 1.0), (once + 1) / (total + 2)), words
-
-
-def passes(filters: DataFrame, slices: int, most_bytes: int) -> list[tuple[int, int]]:
-    """Ranges of slices that hold at most ``most_bytes`` each, or a single slice if that is larger."""
-    sizes = dict(filters.groupBy("slice").agg(F.sum(F.octet_length("data"))).collect())
-    cuts, held = [0], 0
-    for s in range(slices):
-        held += sizes.get(s, 0)
-        if held > most_bytes and s > cuts[-1]:
-            cuts.append(s)
-            held = sizes.get(s, 0)
-    return list(zip(cuts, [*cuts[1:], slices], strict=True))
-
-
-def filter_part(filters: DataFrame, slices: int, first: int, end: int) -> FilterPart:
-    """The slices from ``first`` up to ``end``."""
-    starts, sizes = np.zeros((2, slices), np.int64), np.zeros((2, slices), np.int64)
-    data, at = [np.zeros(1, np.uint8)], 1
-    for row in filters.where((F.col("slice") >= first) & (F.col("slice") < end)).toLocalIterator():
-        starts[row["ngram"] - 1, row["slice"]], sizes[row["ngram"] - 1, row["slice"]] = at, len(row["data"])
-        data.append(np.frombuffer(row["data"], np.uint8))
-        at += len(row["data"])
-    return FilterPart(np.concatenate(data), starts, sizes)
-
-
-def commonest(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of the most frequent words: as many as fit ``limit``, cut at a power of two."""
-    least, held = 1 << 62, 0
-    for row in words.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect():  # 63 rows at most
-        held += row["count"]
-        if held > limit:
-            break
-        least = 1 << row["size"]
-    top = words.where(F.col("n") >= least).toArrow().sort_by("word")
-    return top["word"].to_numpy(), top["n"].to_numpy()
+            for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "learn", "wanted")), strict=True):
+                held.append(row)
+                size += 1 + len(row[1] or "")
+                if size >= TEXT_PER_CHUNK:
+                    yield as_batch([(size, *map(list, zip(*held, strict=True)))], types)
+                    held, size = [], 0
+        if held:
+            yield as_batch([(size, *map(list, zip(*held, strict=True)))], types)
 
+    gathered = rows.select("doc_id", "text", "learn", "wanted").mapInArrow(gather, schema)
+    return stored(gathered.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
 
-def probed(rows: DataFrame, part: FilterPart) -> DataFrame:
-    """(``row``, ``levels``): what a part of the filter knows of each text, stored so that the next part can take its place in memory."""
-    sent = rows.sparkSession.sparkContext.broadcast(part)
 
-    def probe(columns: dict) -> Iterator[tuple]:
-        words, before, starts = token_stream(columns["text"])
-        yield from zip(columns["row"], packed_texts(sent.value.levels_of_tokens(words, before), starts), strict=True)
+def counted_ngrams(chunks: DataFrame, slices: int) -> DataFrame:
+    """For each chunk, slice and order (1: words, 2: pairs): the steps of the chunk's n-grams in the order of their hashes, and exact counts of words.
 
-    found = stored(map_batches(rows.select("row", "text"), "row long, levels binary", probe, 300), "found-ngrams")
-    sent.destroy()
-    return found
+    The first row of each slice also holds the totals of its words.
+    """
+    sent = "chunk long, slice int, ngram int, keys binary, counts binary"
+    sent_types = arrow_types(chunks.sparkSession, sent)
+    answer = "chunk long, slice int, ngram int, steps binary, counts binary, tokens long, words long, once long, weight double"
+    answer_types = arrow_types(chunks.sparkSession, answer)
+    start_slice = int(START) >> (65 - slices.bit_length())
+    start_key = short_keys(np.array([START & ~np.uint64(1)]), slices)[0]
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk, texts, learn = (batch[c][row].as_py() for c in ("chunk", "text", "learn"))
+                words, pairs, starts = token_stream(texts)
+                learn = np.array(learn)
+                of_token = np.repeat(learn, np.diff(starts, append=len(words)))
+                for order, every, tags in ((1, np.append(words, np.full(len(starts), START)), np.append(of_token, learn)), (2, pairs, of_token)):
+                    keys, counts = distinct_keys(every, tags)
+                    cuts = np.searchsorted(keys >> np.uint64(65 - slices.bit_length()), np.arange(slices + 1, dtype=np.uint64))
+                    short = short_keys(keys, slices).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                    yield as_batch([(chunk, s, order, short[a:b].tobytes(), packed_counts(counts[a:b])) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a], sent_types)
+
+    def enter_and_probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (s, order), c in sorted_groups(batches, ["slice", "ngram"]):
+            sizes = [len(k) // KEY_BYTES for k in c["keys"]]
+            wide = np.zeros((sum(sizes), 8), np.uint8)
+            wide[:, :KEY_BYTES] = np.frombuffer(b"".join(c["keys"]), np.uint8).reshape(-1, KEY_BYTES)
+            keys, at = np.unique(wide.view("<u8")[:, 0], return_inverse=True)
+            counts = np.bincount(at, np.concatenate([unpacked_counts(d, n) for d, n in zip(c["counts"], sizes, strict=True)])).astype(np.int64)
+            known = counts > 0
+            steps = probed_steps(filter_slice(keys[known], counts[known], BITS_PER_ENTRY), keys).astype(np.uint8)[at]
+            totals = (0, 0, 0, 0.0)
+            if order == 1:
+                real = counts[known & ~((keys == start_key) & (s == start_slice))]
+                totals = (int(real.sum()), len(real), int((real == 1).sum()), float(VALUES[np.searchsorted(STEPS, real, "right")].sum()))
+            end = 0
+            for chunk, size in zip(c["chunk"], sizes, strict=True):
+                begin, end = end, end + size
+                yield as_batch([(chunk, s, order, steps[begin:end].tobytes(), packed_counts(counts[at[begin:end]]) if order == 1 else b"", *totals)], answer_types)
+                totals = (0, 0, 0, 0.0)
+
+    keys = chunks.select("chunk", "text", "learn").mapInArrow(count, sent)
+    return stored(keys.repartition(slices, "slice").sortWithinPartitions("slice", "ngram").mapInArrow(enter_and_probe, answer), "ngram-steps")
+
+
+def scored(rows: DataFrame) -> DataFrame:
+    """For every row (``doc_id``, ``text``, ``learn``, ``wanted``) that is ``wanted`` what ``score`` returns, learnt from the rows with ``learn``."""
+    chunks = chunks_of(rows)
+    size = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    found = counted_ngrams(chunks, 1 << max(3, (size // TEXT_PER_SLICE).bit_length()))
+    total, vocabulary, once, weight = found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words", "once", "weight"))).first()
+    smoothing = Smoothing(max(weight, 1.0), (once + 1) / (total + 2))
+    scale_of_all = float(np.log10(total + 0.5 * (vocabulary + 1)))
+    kind = dict(rows.dtypes)["doc_id"]
+    schema = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    types = arrow_types(rows.sparkSession, schema)
 
-def score(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, texts, wanted, parts = (batch[c][row].as_py() for c in ("doc_id", "text", "wanted", "parts"))
+                parts.sort(key=lambda p: (p["ngram"], p["slice"]))
+                of_words, of_pairs = (np.frombuffer(b"".join(p["steps"] for p in parts if p["ngram"] == n), np.uint8) for n in (1, 2))
+                counts = np.concatenate([unpacked_counts(p["counts"], len(p["steps"])) for p in parts if p["ngram"] == 1])
+                words, pairs, starts = token_stream(texts)
+                distinct = np.unique(np.append(words, START) & ~np.uint64(1))
+                at = np.searchsorted(distinct, words & ~np.uint64(1))
+                pairs &= ~np.uint64(1)
+                before = np.concatenate([at[:1], at[:-1]])
+                before[starts] = np.searchsorted(distinct, START & ~np.uint64(1))
+                logs = smoothing.log10(of_words[at], of_words[before], of_pairs[np.searchsorted(np.unique(pairs), pairs)])
+                sizes = np.diff(starts, append=len(words))
+                known, base, full = (np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64)[at], np.log10(counts + 0.5)[at], logs))
+                columns = (sizes, known, np.full(len(ids), total), base - sizes * scale_of_all, full)
+                yield as_batch([r for r, w in zip(zip(ids, *(x.tolist() for x in columns), strict=True), wanted, strict=True) if w], types)
+
+    parts = found.groupBy("chunk").agg(F.collect_list(F.struct("slice", "ngram", "steps", "counts")).alias("parts"))
+    # one kind of join at every size, so that its cost grows in proportion
+    return chunks.hint("merge").join(parts, "chunk").select("doc_id", "text", "wanted", "parts").mapInArrow(measure, schema)
+
+
+def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``) its log10 probability and a baseline, both learnt from ``training``.
 
     ``n_tokens`` counts words and one end; ``n_known`` those that ``training``
     holds; ``train_tokens`` is the size of ``training``. ``base_score`` adds
     one half to every word's exact count. A null text is the end alone. With
     an empty ``training`` all words are unseen. Repeated rows stay, and other
-    columns are ignored.
+    columns are ignored. Where both are parts of one table, ``scored`` reads it once.
     """
-    filters, slices, smoothing, words = learnt(training)
-    total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ranges = passes(filters, slices, filter_bytes)
-    whole, context = len(ranges) == 1, docs.sparkSession.sparkContext
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    if not whole:
-        rows = stored(rows, "numbered-texts")  # all passes must know a row by the same number
-    sent = context.broadcast((filter_part(filters, slices, *ranges[0]), *commonest(words, COMMON_WORDS)))
-    scale_of_all = float(np.log10(total + 0.5 * (vocabulary + 1)))
-
-    def measure(columns: dict) -> Iterator[tuple]:
-        part, known, times = sent.value
-        tokens, before, starts = token_stream(columns["text"])
-        signed, ends = tokens.view(np.int64), np.append(starts[1:], len(tokens))
-        at = np.searchsorted(known, signed)
-        found = np.append(known, 0)[at] == signed
-        found &= at < len(known)
-        logs = np.where(found, np.log10(np.append(times, 0)[at] + 0.5), 0)
-        levels = part.levels_of_tokens(tokens, before)
-        seen, base = (np.add.reduceat(x, starts).tolist() for x in (found.astype(np.int64), logs))
-        full = np.add.reduceat(smoothing.log10(*levels), starts).tolist() if whole else [None] * len(starts)
-        parts = [None] * len(starts) if whole else packed_texts(levels, starts)
-        for k in range(len(starts)):
-            own = slice(starts[k], ends[k])
-            yield columns["row"][k], columns["doc_id"][k], int(ends[k] - starts[k]), seen[k], base[k], full[k], signed[own][~found[own]].tolist(), parts[k]
-
-    kind = dict(docs.dtypes)["doc_id"]
-    schema = f"row long, doc_id {kind}, n_tokens long, seen long, base double, score double, others array<long>, levels binary"
-    scored = stored(map_batches(rows, schema, measure, 300), "scored-texts")
-    sent.destroy()
-
-    def combine(columns: dict) -> Iterator[tuple]:
-        for row, parts in zip(columns["row"], columns["parts"], strict=True):
-            levels = joined_levels(parts)
-            n = len(levels) // 2
-            yield row, float(smoothing.log10(levels[1 : n + 1], levels[:n], levels[n + 1 :]).sum())
-
-    if not whole:
-        found = scored.select("row", "levels")
-        for part in ranges[1:]:
-            found = found.union(probed(rows, filter_part(filters, slices, *part)))
-        joined = found.groupBy("row").agg(F.collect_list("levels").alias("parts"))
-        scored = scored.drop("score").join(map_batches(joined, "row long, score double", combine, 300), "row")
-    # the exact counts of rare words are joined, each word once for every place it takes
-    others = stored(scored.select("row", F.explode("others").alias("word")), "rare-words").join(words, "word", "left")
-    rest = others.groupBy("row").agg(F.count("n").alias("more_seen"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"))
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("seen") + F.coalesce("more_seen", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * scale_of_all).alias("base_score"), "score",
-    )
+    yes, no = F.lit(True), F.lit(False)
+    return scored(docs.select("doc_id", "text", no.alias("learn"), yes.alias("wanted")).union(training.select(F.lit(None), "text", yes, no)))
 
 
 def text_scores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of the documents outside fold 1."""
-    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = score(documents, documents.where(fold() != 1))
-    return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", (fold() != 1).alias("learn"), F.lit(True).alias("wanted"))
+    return scored(documents).select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -98,18 +98,42 @@ def test_language_model_knows_exact_counts_and_beats_the_baseline(documents, not
     assert {r["n_known"] for r in language_model.score(documents, nothing).collect()} == {0}
 
 
-def test_scores_are_the_same_when_the_filter_takes_several_passes(documents):
-    at_once, in_passes = (sorted((r["doc_id"], r["score"], r["base_score"], r["n_known"]) for r in language_model.score(documents.selectExpr("crc32(encode(coalesce(text, ''), 'utf-8')) as doc_id", "text"), documents, size).collect()) for size in (1 << 26, 4000))
-    assert len(at_once) == documents.count()
-    for a, b in zip(at_once, in_passes, strict=True):
-        assert a == pytest.approx(b)
+def model_scores(texts, training):
+    """log10 of each text's probability from exact counts of words and pairs, with the filter's scale of counts."""
+    words, pairs, contexts = Counter(), Counter(), Counter()
+    tokens = lambda text: [*(text or "").lower().split(), None]
+    for text in training:
+        line = tokens(text)
+        words.update(line)
+        contexts.update(["start", *line])
+        pairs.update(zip(["start", *line], line))
+    rough = lambda n: language_model.VALUES[np.searchsorted(language_model.STEPS, n, "right")]
+    weight, unseen = sum(map(rough, words.values())), (sum(n == 1 for n in words.values()) + 1) / (sum(words.values()) + 2)
+
+    def one(before, word):
+        single = (1 - unseen) * rough(words[word]) / weight if words[word] else unseen
+        seen, lean = rough(contexts[before]), language_model.FIXED_WEIGHT + language_model.SHARE * rough(contexts[before])
+        return math.log10((min(rough(pairs[before, word]), seen) + lean * single) / (seen + lean))
+
+    return [sum(one(a, b) for a, b in zip(["start", *tokens(text)], tokens(text))) for text in texts]
+
+
+@pytest.mark.parametrize("size", [3000, 8_000_000])
+def test_scores_equal_those_of_exact_counts(spark, monkeypatch, size):
+    monkeypatch.setattr(language_model, "TEXT_PER_SLICE", size)
+    monkeypatch.setattr(language_model, "TEXT_PER_CHUNK", size)
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 64)  # so sparse that no n-gram here is found by mistake
+    rng = np.random.default_rng(7)
+    texts = [None, "", " ", "Word1 wORD2"] + [" ".join(f"word{int(x)}" for x in rng.exponential(20, rng.integers(1, 60))) for _ in range(300)]
+    texts += ["word1 " * 400, "word2 word3"] * 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in language_model.score(rows, rows.where("doc_id % 3 > 0")).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(model_scores(texts, [t for i, t in enumerate(texts) if i % 3]))
 
 
 def test_filter_returns_counts_never_too_low():
     keys, counts = language_model.mix(np.arange(1, 5001, dtype=np.uint64)), np.arange(1, 5001)
-    data = language_model.filter_slice(keys, counts)
-    part = language_model.FilterPart(np.frombuffer(data, np.uint8), np.array([[0]]), np.array([[len(data)]]))
-    found = language_model.VALUES[part.levels(keys, 1)]
+    found = language_model.VALUES[language_model.probed_steps(language_model.filter_slice(keys, counts), keys)]
     assert (found >= counts * 0.8).all() and np.median(found / counts) < 1.15
 
 
