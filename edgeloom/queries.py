@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators import components, cycles, graph, paths, rank, reach, routes, sketches
+from edgeloom.operators import arrivals, cohesion, components, cycles, graph, paths, rank, reach, routes, sketches
 from edgeloom.plans import jobs, launches, maintenance, requests, snapshots
 from edgeloom.session import stored, work_dir
 from edgeloom.sources import edge_text, results
@@ -113,6 +113,26 @@ def connected_components_query(spark, tables_dir):
     return components.connected_components(_unweighted(spark, tables_dir))
 
 
+def strong_components_query(spark, tables_dir):
+    """The vertices that can all reach each other, to see where routes lead back."""
+    return cohesion.strong_components(spark, _unweighted(spark, tables_dir))
+
+
+def rank_cycles_query(spark, tables_dir):
+    """The parts where undamped rank ends up, and after how many rounds it may repeat there."""
+    return cohesion.rank_cycles(spark, _unweighted(spark, tables_dir))
+
+
+def triangle_counts_query(spark, tables_dir):
+    """How many triangles hold each vertex, to tell closely knit ones from those with many links only."""
+    return cohesion.triangle_counts(_unweighted(spark, tables_dir))
+
+
+def earliest_arrivals_query(spark, tables_dir):
+    """When something from hub 1 can first have come to each vertex."""
+    return arrivals.earliest_arrivals(spark, table(spark, tables_dir, "links"), SOURCE)
+
+
 def approx_vertex_count_query(spark, tables_dir):
     return sketches.approx_vertex_count(_unweighted(spark, tables_dir))
 

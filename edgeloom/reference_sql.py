@@ -216,7 +216,15 @@ SELECT src, dst, weight FROM links WHERE NOT EXISTS (SELECT 1 FROM latest l WHER
 UNION ALL SELECT src, dst, weight FROM latest WHERE weight IS NOT NULL
 """
 
+TRIANGLE_COUNTS_SQL = """
+WITH pairs AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM links WHERE src <> dst),
+triangles AS (SELECT x.a AS u, x.b AS v, y.b AS w FROM pairs x JOIN pairs y ON x.b = y.a JOIN pairs z ON z.a = x.a AND z.b = y.b),
+corners AS (SELECT unnest([u, v, w]) AS id FROM triangles)
+SELECT id, count(c.id)::BIGINT AS triangles FROM (SELECT src AS id FROM links UNION SELECT dst FROM links) LEFT JOIN corners c USING (id) GROUP BY id
+"""
+
 ALL = {
+    "triangle_counts": TRIANGLE_COUNTS_SQL,
     "bounded_paths_sweep": BOUNDED_PATHS_SWEEP_SQL,
     "path_progress": PATH_PROGRESS_SQL,
     "stream_link_changes": STREAM_LINK_CHANGES_SQL,
