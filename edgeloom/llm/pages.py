@@ -17,14 +17,15 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeloom.llm.common import map_batches, table
 from edgeloom.session import stored
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S)
-ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: A quote opens a value only right after the equals sign; elsewhere it is a character like others.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)>", re.S)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)))?")
 NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "noscript", "iframe", "template", "xmp"}
@@ -43,8 +44,6 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center
 MOST_TEXT = 0.6
 #: Fixed text is told from the article only where this many pages show it.
 FEWEST_PAGES = 6
-#: A template lists what at least one in so many pages of the host shows.
-RAREST = 10
 
 
 class Block(NamedTuple):
@@ -145,8 +144,10 @@ def page_tokens(page: str | None) -> Iterator[tuple[str, int, int, int]]:
     found = [b for b in found if all(at in kept for at, _ in b.doubtful)]
     times, chars = Counter({"": 1}), Counter()
     for b in found:
-        times[text_token(b.path, b.text) if b.text else b.path] += 1
-        path = b.path
+        token, path = text_token(b.path, b.text) if b.text else b.path, b.path
+        times[token] += 1
+        if b.text:
+            chars[token] += len(b.text)
         while b.text and path:
             chars[path] += len(b.text)
             path = path.rpartition("/")[0]
@@ -156,57 +157,57 @@ def page_tokens(page: str | None) -> Iterator[tuple[str, int, int, int]]:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(``host``, ``homes``, ``fixed``) from all pages (``host``, ``page_id``, ``html``): see ``open_slots``.
+    """(``host``, ``page``, ``homes``, ``fixed``) for each distinct page with elements, from all pages (``host``, ``page``, ``page_id``, ``html``).
 
-    The pages that show a token are told by the sum of their hashes, so that no
-    task needs all pages of a host. Only tokens on a tenth of the host's pages
-    or more are gathered, and ten times a page's own length bounds those.
+    ``homes`` are the elements that may hold the article, innermost first, and
+    ``fixed`` is the page's text that belongs to the template. The pages that
+    show a token are told by the sum of their hashes, and tokens meet by joins,
+    so that no task needs all pages or all tokens of a host.
     """
 
     def tokens(columns: dict) -> Iterator[tuple]:
-        for host, page_id, page in zip(columns["host"], columns["page_id"], columns["html"], strict=True):
+        for host, page, page_id, html_text in zip(*(columns[c] for c in ("host", "page", "page_id", "html")), strict=True):
             mark = xxhash.xxh32_intdigest(str(page_id))
-            for token, times, chars, total in page_tokens(page):
-                yield host, token, mark, times, chars, total
+            for token, times, chars, total in page_tokens(html_text):
+                yield host, page, token, mark, times, chars, total
 
-    def slots(columns: dict) -> Iterator[tuple]:
-        for host, template in zip(columns["host"], columns["template"], strict=True):
-            yield host, *open_slots(template)
-
-    rows = map_batches(pages, "host string, token string, mark long, times long, chars long, total long", tokens, 100)
+    rows = stored(map_batches(pages, "host string, page long, token string, mark long, times long, chars long, total long", tokens, 100), "page-tokens")
     sums = [F.sum("mark").alias("vector"), F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"), F.sum("total").alias("total")]
-    vectors = stored(rows.groupBy("host", "token").agg(*sums), "page-tokens")
-    sizes = stored(vectors.where("token = ''").select("host", F.col("pages").alias("all")), "host-sizes")
-    common = vectors.join(sizes, "host").where(f"{RAREST} * pages >= all").select("host", F.struct("token", "vector", "pages", "times", "chars", "total").alias("token"))
-    templates = common.groupBy("host").agg(F.collect_list("token").alias("template"))
-    return stored(map_batches(templates, "host string, homes array<string>, fixed array<string>", slots, 10), "templates")
+    vectors = rows.groupBy("host", "token").agg(*sums)
+    sizes = rows.where("token = ''").groupBy("host").agg(F.count("*").alias("all"))
+    vectors = stored(vectors.join(sizes, "host"), "token-vectors")
+    of_text = rows.where("token like '%#%'").join(fixed_text(vectors), ["host", "token"]).groupBy("host", "page").agg(F.collect_set("token").alias("fixed"))
+    every = rows.where("token = ''").select("host", "page").distinct()
+    return stored(every.join(of_text, ["host", "page"], "left").join(open_slots(vectors), "host", "left"), "templates")
+
+
+def open_slots(vectors: DataFrame) -> DataFrame:
+    """(``host``, ``homes``): the elements that most pages have once and that hold most of their text, innermost first.
+
+    So few elements can hold most of the text that each host's fit one row.
+    """
+    name = F.substring_index(F.substring_index("token", "/", -1), "[", 1)
+    slots = vectors.where(f"token not like '%#%' and times = 1 and 2 * pages >= all and chars > 0 and chars >= {MOST_TEXT} * total").where(name.isin(*CONTAINERS))
+    ranked = F.struct(F.size(F.split("token", "/")).alias("depth"), "chars", "token")
+    return slots.groupBy("host").agg(F.sort_array(F.collect_list(ranked), asc=False).getField("token").alias("homes"))
 
 
-def open_slots(template: list[dict]) -> tuple[list[str], list[str]]:
-    """The elements that may hold the article, innermost first, and the text that belongs to the template.
+def fixed_text(vectors: DataFrame) -> DataFrame:
+    """(``host``, ``token``) of the text that belongs to the template.
 
     Tokens on the same pages form a class. Text is fixed if an element around
     it, or the page itself, is of its class: then it comes with that element
     wherever the element occurs. An article that many pages repeat is not
-    fixed, since the elements around it also hold others.
+    fixed, since the elements around it also hold others; nor is one within an
+    element of its own, which shows by a class that only some pages have and
+    that holds most of their text.
     """
-    elements = {t["token"]: t for t in template if "#" not in t["token"]}
-    every = elements[""]["pages"]
-    homes = [
-        path for path, t in elements.items()
-        if t["times"] == 1 and 2 * t["pages"] >= every and t["chars"] and t["chars"] >= MOST_TEXT * t["total"] and path.rpartition("/")[2].partition("[")[0] in CONTAINERS
-    ]
-    fixed = []
-    for t in template:
-        path, text, _ = t["token"].partition("#")
-        while text and t["pages"] >= FEWEST_PAGES:
-            if path in elements and (elements[path]["vector"], elements[path]["pages"]) == (t["vector"], t["pages"]):
-                fixed.append(t["token"])
-                break
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    return sorted(homes, key=lambda p: (p.count("/"), elements[p]["chars"], p), reverse=True), fixed
+    around = F.expr("transform(sequence(1, size(steps)), i -> concat_ws('/', slice(steps, 1, i)))")
+    texts = vectors.where(f"token like '%#%' and pages >= {FEWEST_PAGES}").withColumn("steps", F.split(F.substring_index("token", "#", 1), "/"))
+    elements = vectors.where("token not like '%#%'").select("host", F.col("token").alias("path"), "vector", "pages")
+    bound = texts.withColumn("path", F.explode(around)).join(elements, ["host", "path", "vector", "pages"], "left_semi").dropDuplicates(["host", "token"])
+    of_class = Window.partitionBy("host", "vector", "pages")  # its tokens all stand on one page, which bounds them
+    return bound.withColumn("held", F.sum("chars").over(of_class)).where("pages = all or 2 * held <= total").select("host", "token")
 
 
 def article(page: str | None, homes: list[str], fixed: set[str]) -> str:
@@ -228,18 +229,17 @@ def main_text(pages: DataFrame) -> DataFrame:
     empty text; pages without a url count as one host. Repeated rows stay.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    pages = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
 
     def extract(columns: dict) -> Iterator[tuple]:
-        slots: dict[str, tuple] = {}
-        for page_id, url, page, of, homes, fixed in zip(*(columns[c] for c in ("page_id", "url", "html", "host", "homes", "fixed")), strict=True):
-            if of not in slots:
-                slots[of] = (homes or [], set(fixed or []))
-            text = article(page, *slots[of])
+        for page_id, url, page, homes, fixed in zip(*(columns[c] for c in ("page_id", "url", "html", "homes", "fixed")), strict=True):
+            text = article(page, homes or [], set(fixed or []))
             yield page_id, url, text, len(text)
 
     kind = dict(pages.dtypes)["page_id"]
-    return map_batches(pages.join(deduce_templates(pages), "host", "left"), f"page_id {kind}, url string, text string, n_chars long", extract, 100)
+    # one kind of join at every size, so that its cost grows in proportion
+    joined = pages.hint("merge").join(deduce_templates(pages), ["host", "page"], "left")
+    return map_batches(joined, f"page_id {kind}, url string, text string, n_chars long", extract, 100)
 
 
 def main_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:

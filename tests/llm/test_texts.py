@@ -114,6 +114,27 @@ def test_fixed_text_is_told_by_the_pages_that_show_it(spark):
     assert found == texts | {100: "", 101: "", 102: "plain", 103: "Built otherwise"}
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p data-x=it's>First words.</p><p>It isn't long > short</p>", "First words.\nIt isn't long > short"),
+    ('<p title="5" tall">First words</p>', "First words"),
+    ("<p title='a>b' lang=en>First</p><p title = \"c>d\">words</p><a href=/x/>here</a>", "First\nwords\nhere"),
+    ('<p title="never closed>First words</p>', "First words"),
+])
+def test_quotes_open_a_value_only_after_an_equals_sign(page, text):
+    assert pages.article(page, [], set()) == text
+
+
+def test_repeated_articles_and_rare_fixed_text(spark):
+    # made-up pages of one host: several crawls of an article in an element of its own name, and a small section with a note
+    page = "<html><body><div id='{}'><p>{}</p><p>Seen {} times</p></div>{}</body></html>"
+    note = "<div class='box'>Part of a small section</div>"
+    rows = [(i, page.format("story-flood", "A made-up article about a flood that came at night", i, "")) for i in range(8)]
+    rows += [(i, page.format("story", f"Another article, number {i}, which is just as long as that", i, note if i < 16 else "")) for i in range(8, 120)]
+    found = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame([(i, "http://a.example/", p) for i, p in rows], "page_id long, url string, html string")).collect()}
+    assert found[3] == "A made-up article about a flood that came at night\nSeen 3 times"
+    assert found[9] == "Another article, number 9, which is just as long as that\nSeen 9 times"
+
+
 def test_all_trusted_documents_count(spark, tmp_path):
     n = 40_000
     spark.range(n).selectExpr("id as doc_id", "concat('word', id) as text").write.parquet(str(tmp_path / "documents.parquet"))
