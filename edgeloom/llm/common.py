@@ -9,6 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,11 +192,16 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield key, held
 
 
+#: Vectors that are summed into one at each level of merging.
+MERGED_AT_ONCE = 1000
+
+
 def summed_vector(df: DataFrame, columns: list[str], size: int, add: Callable[[np.ndarray, dict], None], slices: int = 16) -> np.ndarray:
     """The sum over all rows of a vector of ``size`` numbers, a fixed size whatever the input.
 
     ``add(total, columns)`` adds some rows to a task's own vector. Each task
-    sends it on in ``slices`` parts, and each part is summed by one task.
+    sends it on in ``slices`` parts. These are summed in two levels, each part
+    of ``MERGED_AT_ONCE`` tasks on its own first.
     """
     part = -(-size // slices)
 
@@ -206,20 +212,21 @@ def summed_vector(df: DataFrame, columns: list[str], size: int, add: Callable[[n
                 add(total, batch.slice(start, 500).to_pydict())
                 any_rows = True
         if any_rows:
-            rows = [(s, total[s * part : (s + 1) * part].astype("<f4").tobytes()) for s in range(slices)]
-            yield as_batch(rows, types)
+            group = TaskContext.get().partitionId() // MERGED_AT_ONCE
+            yield as_batch([(s, group, total[s * part : (s + 1) * part].astype("<f4").tobytes()) for s in range(slices)], types)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple, np.ndarray] = {}
         for batch in batches:
-            for s, data in zip(batch["slice"].to_pylist(), batch["data"].to_pylist(), strict=True):
-                sums[s] = sums.get(s, 0) + np.frombuffer(data, "<f4").astype(float)
+            for s, group, data in zip(*(batch[c].to_pylist() for c in ("slice", "tasks", "data")), strict=True):
+                sums[s, group] = sums.get((s, group), 0) + np.frombuffer(data, "<f4").astype(float)
         if sums:
-            yield as_batch([(s, v.astype("<f4").tobytes()) for s, v in sums.items()], types)
+            yield as_batch([(s, group, v.astype("<f4").tobytes()) for (s, group), v in sums.items()], types)
 
-    schema = "slice int, data binary"
+    schema = "slice int, tasks int, data binary"
     types = arrow_types(df.sparkSession, schema)
-    rows = df.select(*columns).mapInArrow(partial, schema).repartition(slices, "slice").mapInArrow(merge, schema).collect()
+    merged = df.select(*columns).mapInArrow(partial, schema).repartition("slice", "tasks").mapInArrow(merge, schema)
+    rows = merged.withColumn("tasks", F.lit(0)).repartition(slices, "slice").mapInArrow(merge, schema).collect()
     out = np.zeros(part * slices)
     for r in rows:
         out[r["slice"] * part : (r["slice"] + 1) * part] = np.frombuffer(r["data"], "<f4")

@@ -60,8 +60,10 @@ class QualityModel:
         tokens = token_buckets(text)
         if not len(tokens):
             return np.zeros(2 * DIM + 1)
-        own = self.vectors[tokens]
-        return np.concatenate([own.mean(0), own.std(0), [np.log1p(len(tokens)) / 10]])
+        found, times = np.unique(tokens, return_counts=True)  # each vector once, however long the text is
+        own, share = self.vectors[found], times / len(tokens)
+        mean = share @ own
+        return np.concatenate([mean, np.sqrt(share @ (own - mean) ** 2), [np.log1p(len(tokens)) / 10]])
 
     def margins(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         a, b, c, d = self.parameters

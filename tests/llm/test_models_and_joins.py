@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from edgeloom.llm import embeddings, language_model, quality, shingles, toxicity
+from edgeloom.llm import common, embeddings, language_model, quality, shingles, toxicity
 from edgeloom.llm.components import Union
 from edgeloom.operators.components import components
 
@@ -137,6 +137,23 @@ def test_filter_returns_counts_never_too_low():
     assert (found >= counts * 0.8).all() and np.median(found / counts) < 1.15
 
 
+def test_pooled_vectors_equal_a_plain_loop():
+    vectors = np.random.default_rng(8).normal(size=(quality.BUCKETS, quality.DIM))
+    text = "one two two three " * 50 + "four"
+    each = np.array([vectors[b] for b in quality.token_buckets(text)])
+    assert quality.QualityModel(vectors).pooled(text)[:-1] == pytest.approx(np.concatenate([each.mean(0), each.std(0)]))
+
+
+def test_vectors_summed_in_levels_equal_a_plain_sum(spark, monkeypatch):
+    monkeypatch.setattr(common, "MERGED_AT_ONCE", 3)
+
+    def add(total, columns):
+        np.add.at(total, np.array(columns["id"]) % 37, 1)
+
+    found = common.summed_vector(spark.range(0, 5000, 1, 11), ["id"], 37, add)
+    assert found.tolist() == np.bincount(np.arange(5000) % 37).tolist()
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_classifiers_on_texts_kept_from_them(spark, documents, kind):
     rng = np.random.default_rng(4)
