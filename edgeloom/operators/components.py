@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import vertices
-from edgeloom.session import stored
+from edgeloom.session import sized_shuffles, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,5 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A vertex that has only self-loops is its own component.
     """
-    found = components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
-    return vertices(edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    with sized_shuffles(edges):
+        found = components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+        named = vertices(edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+        return stored(named, "connected-components")

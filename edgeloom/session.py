@@ -8,6 +8,8 @@ of recomputation and the plan stays the same size however many rounds run.
 
 from __future__ import annotations
 
+import contextlib
+import math
 import os
 import tempfile
 import uuid
@@ -72,6 +74,26 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: Rows of the edge table for each partition of a shuffle.
+SHUFFLED_ROWS = 1_000_000
+
+
+@contextlib.contextmanager
+def sized_shuffles(edges: DataFrame):
+    """Plan shuffles with enough partitions for the rows of ``edges``, so that a task's memory doesn't grow with them.
+
+    The session's own count is the least, and is restored on exit. Results must
+    be stored inside, since a plan takes its partition count when it runs.
+    """
+    spark, key = edges.sparkSession, "spark.sql.shuffle.partitions"
+    before = partitions(spark)
+    spark.conf.set(key, str(max(before, math.ceil(edges.count() / SHUFFLED_ROWS))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, str(before))
+
+
 class RoundStore:
     """Materialises the state of each round of an iterative job.
 

@@ -52,3 +52,14 @@ def test_late_changes_never_undo_newer_ones(spark, scratch):
             tables.maintain_changes(spark, f"{scratch}/changes", f"{scratch}/table", f"{scratch}/progress")
     found = tables.changed_edges(spark, edges, f"{scratch}/table").collect()
     assert sorted(map(tuple, found)) == [(3, 4, 7), (3, 4, 7), (5, 6, 9), (7, 8, 1)]
+
+
+def test_shuffles_grow_with_the_edges(spark, monkeypatch):
+    from edgeloom import session
+
+    monkeypatch.setattr(session, "SHUFFLED_ROWS", 5)
+    before, planned = session.partitions(spark), []
+    monkeypatch.setattr(components, "components", lambda links, real=components.components: planned.append(session.partitions(spark)) or real(links))
+    edges = spark.range(45).selectExpr("id AS src", "0L AS dst")
+    assert {r["component"] for r in components.connected_components(edges).collect()} == {0}
+    assert planned == [9] and session.partitions(spark) == before
