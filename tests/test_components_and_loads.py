@@ -63,3 +63,20 @@ def test_shuffles_grow_with_the_edges(spark, monkeypatch):
     edges = spark.range(45).selectExpr("id AS src", "0L AS dst")
     assert {r["component"] for r in components.connected_components(edges).collect()} == {0}
     assert planned == [9] and session.partitions(spark) == before
+
+
+def _planned(spark, monkeypatch, module) -> list[int]:
+    """The partition counts with which ``module`` stores tables, at five edges a partition."""
+    from edgeloom import session
+
+    monkeypatch.setattr(session, "SHUFFLED_ROWS", 5)
+    planned = []
+    monkeypatch.setattr(module, "stored", lambda rows, label, real=module.stored: planned.append(session.partitions(spark)) or real(rows, label))
+    return planned
+
+
+def test_marks_are_shuffled_by_the_number_of_edges(spark, monkeypatch):
+    planned = _planned(spark, monkeypatch, reach)
+    edges = spark.range(45).selectExpr("id AS src", "0L AS dst")
+    assert reach.reached_by(edges, [1, 2], 1).count() == 3
+    assert planned == [9, 9]
