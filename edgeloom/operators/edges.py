@@ -65,8 +65,8 @@ def pinned_plan(spark: SparkSession):
                 spark.conf.set(key, value)
 
 
-# Edge rows per partition a round is sized for (about 100 MB of cached edges).
-EDGE_ROWS_PER_PARTITION = 4_000_000
+# Edge rows per partition a round is sized for (about 25 MB of cached edges, several times that once sorted and joined).
+EDGE_ROWS_PER_PARTITION = 1_000_000
 
 
 def run_partitions(spark: SparkSession, edge_count: int) -> int:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators import arrivals, cohesion, components, cycles, graph, paths, rank, reach, routes, sketches
 from edgeloom.plans import jobs, launches, maintenance, requests, snapshots
-from edgeloom.session import stored, work_dir
+from edgeloom.session import sized_shuffles, stored, work_dir
 from edgeloom.sources import edge_text, results
 from edgeloom.sources.results import PATH_STATE, RANK_STATE
 from edgeloom.streaming import tables as streams
@@ -205,13 +205,16 @@ def init_distances_query(spark, tables_dir):
 
 def relax_edges_query(spark, tables_dir):
     edges = links(spark, tables_dir)
-    return paths.relax_edges(_after_rounds(spark, edges, 2), edges)
+    state = _after_rounds(spark, edges, 2)
+    with sized_shuffles(edges):
+        return stored(paths.relax_edges(state, edges), "offers")
 
 
 def best_candidates_query(spark, tables_dir):
     edges = links(spark, tables_dir)
     state = _after_rounds(spark, edges, 2)
-    return paths.best_candidates(state, paths.relax_edges(state, edges))
+    with sized_shuffles(edges):
+        return stored(paths.best_candidates(state, paths.relax_edges(state, edges)), "best-candidates")
 
 
 def bounded_shortest_paths_query(spark, tables_dir):

@@ -80,3 +80,11 @@ def test_marks_are_shuffled_by_the_number_of_edges(spark, monkeypatch):
     edges = spark.range(45).selectExpr("id AS src", "0L AS dst")
     assert reach.reached_by(edges, [1, 2], 1).count() == 3
     assert planned == [9, 9]
+
+
+def test_offers_are_shuffled_by_the_number_of_edges(spark, monkeypatch, scratch):
+    planned = _planned(spark, monkeypatch, queries)
+    spark.range(45).selectExpr("id AS src", "0L AS dst", "1L AS weight").write.parquet(f"{scratch}/links.parquet")
+    assert {tuple(r) for r in queries.best_candidates_query(spark, scratch).collect()} == {(1, 0, 0, 1), (0, 1, 1, 1)}
+    assert queries.relax_edges_query(spark, scratch).count() == 2
+    assert planned == [9, 9]
