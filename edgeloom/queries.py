@@ -333,13 +333,16 @@ def init_ranks_query(spark, tables_dir):
 
 def rank_contributions_query(spark, tables_dir):
     edges = _unweighted(spark, tables_dir)
-    return rank.rank_contributions(rank.pagerank(spark, edges, 2).state, edges)
+    state = rank.pagerank(spark, edges, 2).state
+    with sized_shuffles(edges):
+        return stored(rank.rank_contributions(state, edges), "shares")
 
 
 def sum_contributions_query(spark, tables_dir):
     edges = _unweighted(spark, tables_dir)
     state = rank.pagerank(spark, edges, 2).state
-    return rank.sum_contributions(state, rank.rank_contributions(state, edges))
+    with sized_shuffles(edges):
+        return stored(rank.sum_contributions(state, rank.rank_contributions(state, edges)), "next-ranks")
 
 
 def pagerank_query(spark, tables_dir):

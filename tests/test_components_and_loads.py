@@ -88,3 +88,12 @@ def test_offers_are_shuffled_by_the_number_of_edges(spark, monkeypatch, scratch)
     assert {tuple(r) for r in queries.best_candidates_query(spark, scratch).collect()} == {(1, 0, 0, 1), (0, 1, 1, 1)}
     assert queries.relax_edges_query(spark, scratch).count() == 2
     assert planned == [9, 9]
+
+
+def test_shares_are_shuffled_by_the_number_of_edges(spark, monkeypatch, scratch):
+    planned = _planned(spark, monkeypatch, queries)
+    spark.range(45).selectExpr("id AS src", "0L AS dst").write.parquet(f"{scratch}/links.parquet")
+    ranks = {r["id"]: r["rank"] for r in queries.sum_contributions_query(spark, scratch).collect()}
+    assert len(ranks) == 45 and abs(ranks[0] - 1) < 1e-9
+    assert queries.rank_contributions_query(spark, scratch).count() == 45
+    assert planned == [9, 9]
