@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators.graph import vertex_count
 from edgeloom.operators.paths import run_rounds, source_state
 from edgeloom.operators.pointers import climb
+from edgeloom.operators.searches import search_side_by_side
 from edgeloom.session import stored
 from edgeloom.sources.results import load_state, save_state
 
@@ -78,11 +79,12 @@ def hub_paths_job(spark: SparkSession, edges: DataFrame, hubs: list[int], most_r
     converged searches are written to ``outdir`` (``hub``, ``id``, ``distance``), none of stopped ones.
     Returns ``hub``, ``status``, ``rounds``, ``reached`` and ``max_distance``.
     """
-    starts = edges.where(F.col("src").isin(hubs)).select(F.col("src").alias("hub")).distinct().select(
-        "hub", F.col("hub").alias("id"), F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops"), F.col("hub").alias("prev"))
-    state = run_rounds(spark, edges, starts, max_rounds=most_rounds, keys=("hub",)).state
-    # a row that a round changed has as many hops as rounds had passed, so the largest number is the last round with a change
-    summary = stored(state.groupBy("hub").agg((F.max("hops") + 1).alias("rounds"), F.count("id").alias("reached"), F.max("distance").alias("max_distance")), "hub-searches")
-    done = F.col("rounds") <= most_rounds
+    found = search_side_by_side(spark, edges, spark.createDataFrame([(hub,) for hub in hubs], "source long"), max_rounds=most_rounds)
+    state = found.rows.withColumnRenamed("source", "hub")
+    # a vertex is last changed in the round that equals its hops, so the largest number is the last round with a change
+    summary = state.groupBy("hub").agg((F.max("hops") + 1).alias("rounds"), F.count("id").alias("reached"), F.max("distance").alias("max_distance"))
+    late = found.unsettled.select(F.col("source").alias("hub"), F.lit(True).alias("late"))
+    summary = stored(summary.join(late, "hub", "left"), "hub-searches")
+    done = (F.col("rounds") <= most_rounds) & F.col("late").isNull()
     state.join(F.broadcast(summary.where(done).select("hub")), "hub", "left_semi").select("hub", "id", "distance").write.parquet(outdir)
     return summary.select("hub", F.when(done, "converged").otherwise("stopped").alias("status"), *[F.when(done, F.col(c)).alias(c) for c in ("rounds", "reached", "max_distance")])
