@@ -1,9 +1,9 @@
 """Route requests: validate them, then answer all of them in one batched run.
 
-A request bounded by k hops is answered by the state after exactly k rounds,
-which is the same for every search from that source, so each distinct source
-runs one search: unbounded if any of its requests is, else up to its largest
-bound. All searches run side by side in the same rounds, keyed by source.
+Requests without a bound share what the search of the best connected source
+finds. A request bounded by k hops is answered by the state after exactly k
+rounds, which is the same for every search from that source, so each source
+with such requests runs one search up to its largest bound, all side by side.
 After each round that some request names as its bound, the states of the
 sources asking for it are saved as that bound's answer; a search that settled
 earlier answers every later bound with its final state. Repeated requests
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import vertex_count
 from edgeloom.operators.paths import run_rounds
+from edgeloom.operators.searches import search_side_by_side
 from edgeloom.session import work_dir
 
 
@@ -67,64 +68,39 @@ def request_paths(spark: SparkSession, requests: DataFrame, edges: DataFrame,
     receives the per-bound answers written during the run.
     """
     valid = valid_requests(requests).select("request_id", "source", "max_hops")
-    searches = valid.groupBy(F.col("source").alias("run_source")).agg(
-        F.when(F.count_if(F.col("max_hops").isNull()) > 0, F.lit(None)).otherwise(F.max("max_hops"))
-        .cast("int").alias("run_bound")
-    )
-    starts = searches.join(
-        edges.select("src").distinct(), searches["run_source"] == F.col("src"), "left_semi"
-    ).select(
-        "run_source",
-        "run_bound",
-        F.col("run_source").alias("id"),
-        F.lit(0).cast("long").alias("distance"),
-        F.lit(0).alias("hops"),
-        F.col("run_source").alias("prev"),
-    )
-    # Bounds some request names below its search's own bound: (source, k) pairs, a handful per source.
-    wanted = (
-        valid.join(searches, valid["source"] == searches["run_source"])
-        .where(F.col("max_hops").isNotNull() & (F.col("run_bound").isNull() | (F.col("max_hops") < F.col("run_bound"))))
-        .select("run_source", F.col("max_hops").alias("k"))
-        .distinct()
-    )
-    wanted.persist()
-    bounds = sorted({int(r["k"]) for r in wanted.select("k").distinct().collect()})
+    edges = edges.select("src", "dst", "weight")
     folder = snapshot_folder or work_dir(spark, "request-bounds")
+    bounded = valid.where(F.col("max_hops").isNotNull())
+    asked = bounded.select(F.col("source").alias("run_source"), F.col("max_hops").alias("k")).distinct().persist()
+    bounds = {int(r["k"]) for r in asked.select("k").distinct().collect()}
 
     def save(round_no: int, state: DataFrame) -> None:
         if round_no in bounds:
-            asked = wanted.where(F.col("k") == round_no).select("run_source")
-            state.join(asked, "run_source", "left_semi").select(
-                "run_source", F.lit(round_no).alias("k"), "id", "distance", "prev"
-            ).write.mode("append").parquet(folder)
+            state.join(asked.where(F.col("k") == round_no), "run_source").select("run_source", "k", "id", "distance", "prev").write.mode("append").parquet(folder)
 
     def count_vertices() -> int:
         return int(vertex_count(edges).first()["n"])
 
-    run = run_rounds(
-        spark, edges, starts, keys=("run_source", "run_bound"), bound="run_bound",
-        fail_round=count_vertices, on_round=save,
-    )
+    endless = valid.where(F.col("max_hops").isNull()).select("source").distinct()
+    found = search_side_by_side(spark, edges, endless, fail_round=count_vertices, on_round=lambda round_no, state: save(round_no, state.withColumnRenamed("source", "run_source")))
+    # the pivot's own search has passed its bounds
+    is_pivot = F.col("source").eqNullSafe(F.lit(found.pivot).cast("long"))
+    searches = bounded.where(~is_pivot).groupBy(F.col("source").alias("run_source")).agg(F.max("max_hops").cast("int").alias("run_bound"))
+    with_edges = edges.select("src").distinct()
+    start = lambda named: named.join(with_edges, F.col("run_source") == F.col("src"), "left_semi").select(
+        "*", F.col("run_source").alias("id"), F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops"), F.col("run_source").alias("prev"))
+    run = run_rounds(spark, edges, start(searches), keys=("run_source", "run_bound"), bound="run_bound", on_round=save)
+
     snapshot_schema = "run_source long, k int, id long, distance long, prev long"
-    saved = spark.read.schema(snapshot_schema).parquet(folder) if bounds and _exists(spark, folder) else \
-        spark.createDataFrame([], snapshot_schema)
-    start_rows = starts.select("run_source", F.lit(0).alias("k"), "id", "distance", "prev")
-    by_bound = saved.unionByName(start_rows)
-    answered_bounds = by_bound.select("run_source", "k").distinct()
-    final = run.state.select("run_source", "id", "distance", "prev")
-    from_snapshots = valid.join(
-        by_bound, (valid["source"] == by_bound["run_source"]) & (valid["max_hops"] == by_bound["k"])
-    ).select("request_id", "id", "distance", "prev")
-    needs_final = valid.join(
-        answered_bounds,
-        (valid["source"] == answered_bounds["run_source"]) & (valid["max_hops"] == answered_bounds["k"]),
-        "left_anti",
-    )
-    from_final = needs_final.join(final, needs_final["source"] == final["run_source"]).select(
-        "request_id", "id", "distance", "prev"
-    )
-    return from_snapshots.unionByName(from_final)
+    saved = spark.read.schema(snapshot_schema).parquet(folder) if _exists(spark, folder) else spark.createDataFrame([], snapshot_schema)
+    by_bound = saved.unionByName(start(asked.where("k = 0")).select("run_source", F.col("k").cast("int").alias("k"), "id", "distance", "prev"))
+    same = (F.col("source") == F.col("run_source")) & (F.col("max_hops") == F.col("k"))
+    from_snapshots = valid.join(by_bound, same).select("request_id", "id", "distance", "prev")
+    # searches without a bound, and those that had settled before it
+    others = valid.join(by_bound.select("run_source", "k").distinct(), same, "left_anti")
+    by_source = lambda asking, rows: asking.join(rows, "source").select("request_id", "id", "distance", "prev")
+    settled = by_source(others.where(F.col("max_hops").isNotNull() & ~is_pivot), run.state.withColumnRenamed("run_source", "source"))
+    return from_snapshots.unionByName(settled).unionByName(by_source(others.where(F.col("max_hops").isNull() | is_pivot), found.rows))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
