@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ class SharedPaths:
 
     def better(self, offers: DataFrame, method: str) -> DataFrame:
         """The ``offers`` (``source``, ``id``, ``best``) that are less than the way through the pivot, which is added as ``shared``."""
-        beside = offers.join(F.broadcast(self.walks), "source", "left").hint(method).join(self.paths.select("id", F.struct("distance", "hops", "prev").alias("found")), "id", "left")
+        beside = offers.join(F.broadcast(self.walks), "source", "left").hint(method).join(self.paths.select("id", F.col("distance").alias("to"), F.col("hops").alias("edges"), F.col("prev").alias("last")), "id", "left")
+        beside = beside.withColumn("found", F.when(F.col("to").isNotNull(), F.struct(F.col("to").alias("distance"), F.col("edges").alias("hops"), F.col("last").alias("prev"))))
         prev = F.when(F.col("id") == self.pivot, F.lit(NOT_FOUND)).otherwise(F.col("found.prev"))
         less = beside.select("source", "id", "best", self.through_pivot("found", prev).alias("shared")).where("shared IS NULL OR best < shared")
         # there is one offer a vertex already, but only a grouping tells Spark, whose size estimates otherwise double their digits each round
@@ -64,12 +66,12 @@ def search_side_by_side(
     *,
     max_rounds: int | None = None,
     fail_round: Callable[[], int] | None = None,
-    on_round: Callable[[int, DataFrame], None] | None = None,
+    on_round: Callable[[int, int, DataFrame], None] | None = None,
 ) -> Searches:
     """Search from each of the ``sources`` (``source``) that has an out-edge, until nothing changes or for ``max_rounds``.
 
     Settled searches have the rows that each would have alone. ``on_round``
-    receives the state of the pivot's search after each round, with its ``source``.
+    receives the number of each round, the pivot and the state of its search.
     """
     edges = edges.select("src", "dst", "weight")
     starts = stored(edges.join(sources.distinct(), F.col("src") == F.col("source")).groupBy("source").agg(F.count("*").alias("edges")), "sources")
@@ -78,7 +80,7 @@ def search_side_by_side(
         return Searches(spark.createDataFrame([], "source long, id long, distance long, hops int, prev long"), starts.select("source"), None)
     pivot = first["source"]
     named = lambda rows: rows.select(F.lit(pivot).cast("long").alias("source"), "id", "distance", "hops", "prev")
-    report = on_round and (lambda round_no, state: on_round(round_no, named(state)))
+    report = on_round and (lambda round_no, state: on_round(round_no, pivot, state))
     others = starts.where(F.col("source") != pivot).select("source")
     walks = None if others.isEmpty() else stored(_walks(spark, edges, starts.select("source"), pivot, max_rounds), "walks-to-pivot")
     with pinned_plan(spark):
@@ -88,12 +90,15 @@ def search_side_by_side(
             unsettled = named(run.unsettled).select("source").distinct()
             if walks is None:
                 return Searches(named(run.state), unsettled, pivot)
-            shared = SharedPaths(pivot, run.state, walks)
+            # every round of the other searches reads them
+            paths = run.state.persist(StorageLevel.MEMORY_AND_DISK)
+            shared = SharedPaths(pivot, paths, walks)
             # what the pivot's search had not offered yet when it was stopped is offered by every search
             own = others.select("source", F.col("source").alias("id"), F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops"), F.col("source").alias("prev"))
             pending = run.unsettled.select("id", F.struct("distance", "hops", "prev").alias("found")).crossJoin(F.broadcast(walks.where(F.col("source") != pivot)))
             pending = pending.select("source", "id", shared.through_pivot("found", F.col("found.prev")).alias("best")).where("best IS NOT NULL").select("source", "id", "best.*")
             rest = run_rounds(spark, edges, own.unionByName(pending), max_rounds=max_rounds, fail_round=fail_round, keys=("source",), shared=shared, keep_unsettled=True, layout=layout)
+            paths.unpersist()
         finally:
             layout.release()
 

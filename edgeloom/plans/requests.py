@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import vertex_count
-from edgeloom.operators.paths import run_rounds
+from edgeloom.operators.paths import BROADCAST_ROWS, run_rounds
 from edgeloom.operators.searches import search_side_by_side
 from edgeloom.session import work_dir
 
@@ -74,15 +74,25 @@ def request_paths(spark: SparkSession, requests: DataFrame, edges: DataFrame,
     asked = bounded.select(F.col("source").alias("run_source"), F.col("max_hops").alias("k")).distinct().persist()
     bounds = {int(r["k"]) for r in asked.select("k").distinct().collect()}
 
+    def write(answers: DataFrame) -> None:
+        answers.select("run_source", "k", "id", "distance", "prev").write.mode("append").parquet(folder)
+
     def save(round_no: int, state: DataFrame) -> None:
         if round_no in bounds:
-            state.join(asked.where(F.col("k") == round_no), "run_source").select("run_source", "k", "id", "distance", "prev").write.mode("append").parquet(folder)
+            asking = asked.where(F.col("k") == round_no)
+            # sent to the states, which are far larger and have few sources to spread them by
+            write(state.join(F.broadcast(asking) if asking.count() <= BROADCAST_ROWS else asking, "run_source"))
+
+    def save_pivot(round_no: int, pivot: int, state: DataFrame) -> None:
+        # a join on the one source would pair each part of the state with each part of the requests
+        if round_no in bounds and not asked.where((F.col("k") == round_no) & (F.col("run_source") == pivot)).isEmpty():
+            write(state.select(F.lit(pivot).cast("long").alias("run_source"), F.lit(round_no).alias("k"), "id", "distance", "prev"))
 
     def count_vertices() -> int:
         return int(vertex_count(edges).first()["n"])
 
     endless = valid.where(F.col("max_hops").isNull()).select("source").distinct()
-    found = search_side_by_side(spark, edges, endless, fail_round=count_vertices, on_round=lambda round_no, state: save(round_no, state.withColumnRenamed("source", "run_source")))
+    found = search_side_by_side(spark, edges, endless, fail_round=count_vertices, on_round=save_pivot)
     # the pivot's own search has passed its bounds
     is_pivot = F.col("source").eqNullSafe(F.lit(found.pivot).cast("long"))
     searches = bounded.where(~is_pivot).groupBy(F.col("source").alias("run_source")).agg(F.max("max_hops").cast("int").alias("run_bound"))
