@@ -102,10 +102,10 @@ def _offers_packed(joined: DataFrame, keys: Sequence[str], payload: Sequence[str
         *keys,
         F.col("dst").alias("id"),
         _best(
-            F.col("best.distance") + F.col("weight"),
-            F.col("best.hops") + F.lit(1),
+            F.col("distance") + F.col("weight"),
+            F.col("hops") + F.lit(1),
             F.col("id"),
-            {name: F.col(f"best.{name}") for name in payload},
+            {name: F.col(name) for name in payload},
         ).alias("best"),
     )
 
@@ -204,24 +204,29 @@ class VertexState:
     """The least row of each vertex, as a base and the rows that later rounds changed.
 
     All tables are hash-partitioned on the vertex, so neither looking rows up
-    nor folding them needs a shuffle.
+    nor folding them needs a shuffle. They hold plain columns, which are read
+    from memory in whole batches, and only rows that meet an offer are compared.
     """
 
-    def __init__(self, store: RoundStore, rows: DataFrame, keys: Sequence[str], shared: SharedPaths | None = None):
+    def __init__(self, store: RoundStore, rows: DataFrame, keys: Sequence[str], payload: Sequence[str], shared: SharedPaths | None = None):
         self.store, self.keys, self.shared = store, keys, shared
-        base, found = store.keep(rows, [F.count(F.lit(1)).alias("rows"), F.sum(F.col("best.distance").cast("decimal(38,0)")).alias("total")])
-        self.tables, self.unused = [base], []
+        self.values = ["distance", "hops", "prev", *payload]
+        base, found = store.keep(rows.select(*keys, "id", "best.*"), [F.count(F.lit(1)).alias("rows"), F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")])
+        self.tables, self.unused = [store.cache(base)], []
         self.reached, self.total, self.logged = int(found["rows"]), found["total"] or 0, 0
 
+    def packed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.keys, "id", F.struct(*self.values).alias("best"))
+
     def rows(self) -> DataFrame:
         """All rows of all tables; a vertex that changed has several."""
         rows = self.tables[0]
         for table in self.tables[1:]:
-            rows = rows.unionByName(table.select(*self.keys, "id", "best"))
+            rows = rows.unionByName(table.select(*self.keys, "id", *self.values))
         return rows
 
     def least(self) -> DataFrame:
-        return _least(self.rows(), self.keys) if len(self.tables) > 1 else self.tables[0]
+        return _least(self.packed(self.rows()), self.keys)
 
     def change(self, offers: DataFrame, hold: bool, metrics: list) -> tuple[DataFrame, dict]:
         """Log the ``offers`` that are less than their vertex's row; returns them and what was counted over them.
@@ -229,33 +234,35 @@ class VertexState:
         With shared paths only those count that are nearer than before: another predecessor alone changes no offer.
         """
         method = "shuffle_hash" if hold else "merge"
-        known = self.rows().withColumnRenamed("best", "known")
+        known = self.rows().select(*self.keys, "id", *[F.col(name).alias(f"known_{name}") for name in self.values])
         if self.shared is not None:
             offers = self.shared.better(offers, method)
         matched = offers.hint(method).join(known, [*self.keys, "id"], "left")
-        before = F.min("known") if self.shared is None else F.coalesce(F.min("known"), F.min("shared"))
+        row = F.when(F.col("known_distance").isNotNull(), F.struct(*[F.col(f"known_{name}").alias(name) for name in self.values]))
+        before = F.min(row) if self.shared is None else F.coalesce(F.min(row), F.min("shared"))
         judged = matched.groupBy(*self.keys, "id").agg(F.min("best").alias("best"), before.alias("known"))
         less = judged.where(F.col("known").isNull() | (F.col("best") < F.col("known")))
+        extra = []
         if self.shared is not None:
             nearer = F.struct("best.distance", "best.hops") < F.struct("known.distance", "known.hops")
-            less = less.withColumn("nearer", F.col("known").isNull() | nearer)
+            extra = [(F.col("known").isNull() | nearer).alias("nearer")]
             metrics = [F.count_if("nearer").alias("active"), F.count_if("nearer").alias("endless")]
-        less = less.withColumn("known", F.col("known.distance"))
-        saved = F.col("best.distance").cast("decimal(38,0)") - F.coalesce("known", F.lit(0))
+        less = less.select(*self.keys, "id", "best.*", F.col("known.distance").alias("known"), *extra)
+        saved = F.col("distance").cast("decimal(38,0)") - F.coalesce("known", F.lit(0))
         changed, found = self.store.keep(less, [F.count(F.lit(1)).alias("improved"), F.count_if(F.col("known").isNull()).alias("new"), F.sum(saved).alias("saved"), *metrics])
-        self.tables.append(changed)
+        self.tables.append(self.store.cache(changed))
         self.reached, self.total, self.logged = self.reached + found["new"], self.total + (found["saved"] or 0), self.logged + found["improved"]
         self.release()
         if len(self.tables) > LOG_TABLES or self.logged > 2 * self.reached:
             self.fold()
         sending = changed if self.shared is None else changed.where("nearer")
-        return sending.select(*self.keys, "id", "best"), found
+        return sending.select(*self.keys, "id", *self.values), found
 
     def fold(self) -> DataFrame:
         """Make one base of all tables. The old ones stay until the next change, whose offers still read the last."""
         if len(self.tables) > 1:
             self.unused += self.tables
-            self.tables, self.logged = [self.store.keep(self.least())[0]], 0
+            self.tables, self.logged = [self.store.cache(self.store.keep(self.least().select(*self.keys, "id", "best.*"))[0])], 0
         return self.tables[0]
 
     def release(self) -> None:
@@ -317,9 +324,11 @@ def run_rounds(
     payload = tuple(payload)
     with pinned_plan(spark):
         own = layout or layout_edges(spark, edges, ("weight",), hot_limit=hot_limit)
+        store = RoundStore()
         try:
-            return _loop(spark, own, RoundStore(), start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit, first, from_source, shared, keep_unsettled, targets)
+            return _loop(spark, own, store, start, max_rounds, fail_round, keys, payload, bound, on_round, round_limit, first, from_source, shared, keep_unsettled, targets)
         finally:
+            store.release()
             if layout is None:
                 own.release()
 
@@ -330,9 +339,10 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
     # shuffled, and with run keys the changed rows, which meet the edges by vertex.
     if bound is not None:
         start = start.withColumn(bound, F.coalesce(F.col(bound).cast("int"), F.lit(UNBOUNDED)))
-    public = lambda rows: _unpacked(rows, keys, payload) if bound is None else _unpacked(rows, keys, payload).withColumn(bound, F.nullif(bound, F.lit(UNBOUNDED)))
+    plain = [*keys, "id", "distance", "hops", "prev", *payload]
+    public = lambda rows: rows.select(*plain) if bound is None else rows.select(*plain).withColumn(bound, F.nullif(bound, F.lit(UNBOUNDED)))
     packed = _packed(start, keys, payload).repartition(parts, *keys, "id")
-    state = VertexState(store, packed.groupBy(*keys, "id").agg(F.min("best").alias("best")), keys, shared)
+    state = VertexState(store, packed.groupBy(*keys, "id").agg(F.min("best").alias("best")), keys, payload, shared)
     changed, changed_rows = state.tables[0], state.reached
     if first is not None:
         changed = changed.join(first.select("id").distinct(), "id", "left_semi")
@@ -355,12 +365,12 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
         changed_rows = int(metrics["improved"])
         progress.append({"round": round_no, "reached": state.reached, "improved": changed_rows, "total_distance": state.total})
         if on_round is not None:
-            on_round(round_no, public(state.least()))
+            on_round(round_no, public(_unpacked(state.least(), keys, payload)))
         if metrics["endless"] > 0 and layout.any_negative:
             # Only searches without a bound have to end by themselves. N is
             # counted once a run is long, or as long as its reached set is large.
             if from_source and not keys and round_no >= 8 and round_no & (round_no - 1) == 0:
-                now = public(state.least())
+                now = public(_unpacked(state.least(), keys, payload))
                 circle = predecessor_circles(now).first()
                 if circle:
                     error = NegativeCycleError(f"vertex {circle['id']} is on a negative cycle")
@@ -372,10 +382,10 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
                 raise NegativeCycleError(f"round {round_no} still changed {metrics['endless']} rows: negative cycle")
         active = int(metrics["active"]) > 0
         if active and wanted:
-            found = state.rows().join(F.broadcast(targets), "id", "left_semi").groupBy("id").agg(F.min("best.distance").alias("distance"))
+            found = state.rows().join(F.broadcast(targets), "id", "left_semi").groupBy("id").agg(F.min("distance").alias("distance"))
             known = found.agg(F.count("id").alias("rows"), F.max("distance").alias("farthest")).first()
             if known["rows"] == wanted:
-                changed = changed.where(F.col("best.distance") <= known["farthest"])
+                changed = changed.where(F.col("distance") <= known["farthest"])
                 active = not changed.isEmpty()
         if active and round_limit is not None and round_no >= round_limit and (max_rounds is None or round_no < max_rounds):
             raise RoundLimitError(f"not done after {round_no} rounds")

@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +107,9 @@ class RoundStore:
     With adaptive execution off the checkpoint keeps the hash partitioning.
     """
 
+    def __init__(self) -> None:
+        self._cached: list[DataFrame] = []
+
     def keep(self, df: DataFrame, metrics: list | None = None):
         """Checkpoint ``df``; returns the checkpointed copy and the observed metrics."""
         observation = Observation(f"round-{uuid.uuid4().hex[:12]}")
@@ -113,8 +117,23 @@ class RoundStore:
         kept = df.observe(observation, *columns).checkpoint(eager=True)
         return kept, observation.get
 
+    def cache(self, kept: DataFrame) -> DataFrame:
+        """Also hold a copy that :meth:`keep` returned in memory, for rounds that read it again and again.
+
+        Reading its rows from there costs a fraction of reading the files, which
+        remain for executors that are lost. :meth:`release` frees the memory.
+        """
+        self._cached.append(kept.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept
+
+    def release(self) -> None:
+        for kept in self._cached:
+            kept.unpersist()
+        self._cached.clear()
+
     def drop(self, kept: DataFrame) -> None:
         """Delete the files of a copy that :meth:`keep` returned, once nothing reads it any more."""
+        kept.unpersist()
         written = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
         if written.isDefined():
             context = kept.sparkSession.sparkContext
