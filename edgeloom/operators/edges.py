@@ -92,7 +92,7 @@ class EdgeLayout:
     source_count: int = 0
     any_negative: bool = False
 
-    def join_state(self, state: DataFrame, state_key: str = "id", broadcast_hot: bool = True) -> DataFrame:
+    def join_state(self, state: DataFrame, state_key: str = "id", broadcast_hot: bool = True, how: str = "inner") -> DataFrame:
         """Join state rows to the out-edges of their vertex.
 
         ``state`` must be hash-partitioned on ``state_key`` into
@@ -103,10 +103,12 @@ class EdgeLayout:
         With one state row per vertex the hot sources' rows are fewer than
         partitions. If there may be very many, as when thousands of searches
         run side by side, ``broadcast_hot=False`` shuffles them instead: each
-        goes once to every slice of its source's edges.
+        goes once to every slice of its source's edges. With ``how="left"``
+        rows without an ordinary edge stay, those of hot sources too, with a
+        NULL ``dst``.
         """
         cold = state.join(
-            self.cold, state[state_key] == self.cold["src"], "inner"
+            self.cold, state[state_key] == self.cold["src"], how
         ).drop("src")
         if self.hot is None:
             return cold

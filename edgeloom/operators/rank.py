@@ -107,33 +107,30 @@ def run_rank_rounds(
         raise ValueError("rounds must be >= 0")
     with pinned_plan(spark):
         layout = layout_edges(spark, edges, (), hot_limit=hot_limit, keep_degrees=True)
+        store = RoundStore()
         try:
             none = F.lit(None).cast("double")
             rows = layout.degrees.select(F.col("src").alias("id"), F.col("out_degree").cast("long"), none.alias("rank"))
             rows = rows.unionByName(edges.select(F.col("dst").alias("id"), F.lit(0).cast("long").alias("out_degree"), none.alias("rank")))
             if start is not None:
                 rows = rows.unionByName(start.select("id", F.lit(0).cast("long").alias("out_degree"), F.col("rank").cast("double")))
-            store = RoundStore()
             # One row per vertex, combined before the only shuffle and hash-partitioned on id; the same job counts N.
             state, counted = store.keep(
                 rows.groupBy("id").agg(F.max("out_degree").alias("out_degree"), F.max("rank").alias("rank"))
             )
             n = int(counted["rows"])
             initial = F.lit(1.0 / n) if (start is None and n) else F.coalesce(F.col("rank"), F.lit(0.0))
+            # every round adds what it sends to these, so that vertices that receive nothing stay
+            everyone = store.cache(state).select("id", "out_degree", F.lit(None).cast("double").alias("before"), F.lit(0.0).alias("got"))
             state = state.select("id", initial.alias("rank"), "out_degree")
             progress: list[dict] = []
             for round_no in range(1, rounds + 1):
-                senders = state.where(F.col("out_degree") > 0).select(
-                    "id", "rank", (F.col("rank") / F.col("out_degree")).alias("share")
-                )
-                shares = layout.join_state(senders).select(F.col("dst").alias("id"), "share")
-                received = shares.groupBy("id").agg(F.sum("share").alias("got"))
-                own = state.select(
-                    "id",
-                    "out_degree",
-                    F.col("rank").alias("before"),
-                    F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(F.lit(0.0)).alias("got"),
-                )
+                # a vertex without an out-edge meets no edge and sends its whole rank to itself
+                ends = F.col("out_degree") == 0
+                sent = layout.join_state(state, how="left").where(F.col("dst").isNotNull() | ends)
+                share = F.when(ends, F.col("rank")).otherwise(F.col("rank") / F.col("out_degree"))
+                received = sent.select(F.coalesce("dst", "id").alias("to"), share.alias("got")).groupBy(F.col("to").alias("id")).agg(F.sum("got").alias("got"))
+                own = state.select("id", "out_degree", F.col("rank").alias("before"), F.lit(0.0).alias("got")) if trace else everyone
                 merged = (
                     own.unionByName(received, allowMissingColumns=True)
                     .groupBy("id")
@@ -158,6 +155,7 @@ def run_rank_rounds(
                     on_round(round_no, _public(state))
             return RankRun(_public(state), progress)
         finally:
+            store.release()
             layout.release()
 
 
