@@ -25,17 +25,18 @@ def earliest_arrivals(spark: SparkSession, edges: DataFrame, source: int) -> Dat
     timed = edges.where(F.col("observed_at").isNotNull()).select("src", "dst", F.unix_micros("observed_at").alias("at"))
     start = spark.range(1).select(F.lit(source).cast("long").alias("id"), F.struct(F.lit(ANY_TIME).cast("long").alias("distance")).alias("best"))
     with pinned_plan(spark):
-        layout = layout_edges(spark, timed, ("at",))
+        layout, store = layout_edges(spark, timed, ("at",)), RoundStore()
         try:
-            state = VertexState(RoundStore(), start.repartition(layout.partitions, "id"), ())
+            state = VertexState(store, start.repartition(layout.partitions, "id"), ())
             changed, improved = state.tables[0], 1
             while improved:
-                usable = layout.join_state(changed).where(F.col("at") >= F.col("best.distance"))
+                usable = layout.join_state(changed).where(F.col("at") >= F.col("distance"))
                 offers = usable.groupBy(F.col("dst").alias("id")).agg(F.struct(F.min("at").alias("distance")).alias("best"))
                 changed, found = state.change(offers, False, [])
                 improved = found["improved"]
             final = state.fold()
             state.release()
         finally:
+            store.release()
             layout.release()
-    return final.where(F.col("id") != source).select("id", F.timestamp_micros("best.distance").alias("arrived_at"))
+    return final.where(F.col("id") != source).select("id", F.timestamp_micros("distance").alias("arrived_at"))

@@ -208,9 +208,9 @@ class VertexState:
     from memory in whole batches, and only rows that meet an offer are compared.
     """
 
-    def __init__(self, store: RoundStore, rows: DataFrame, keys: Sequence[str], payload: Sequence[str], shared: SharedPaths | None = None):
+    def __init__(self, store: RoundStore, rows: DataFrame, keys: Sequence[str], shared: SharedPaths | None = None):
         self.store, self.keys, self.shared = store, keys, shared
-        self.values = ["distance", "hops", "prev", *payload]
+        self.values = rows.schema["best"].dataType.names
         base, found = store.keep(rows.select(*keys, "id", "best.*"), [F.count(F.lit(1)).alias("rows"), F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")])
         self.tables, self.unused = [store.cache(base)], []
         self.reached, self.total, self.logged = int(found["rows"]), found["total"] or 0, 0
@@ -342,7 +342,7 @@ def _loop(spark, layout: EdgeLayout, store: RoundStore, start, max_rounds, fail_
     plain = [*keys, "id", "distance", "hops", "prev", *payload]
     public = lambda rows: rows.select(*plain) if bound is None else rows.select(*plain).withColumn(bound, F.nullif(bound, F.lit(UNBOUNDED)))
     packed = _packed(start, keys, payload).repartition(parts, *keys, "id")
-    state = VertexState(store, packed.groupBy(*keys, "id").agg(F.min("best").alias("best")), keys, payload, shared)
+    state = VertexState(store, packed.groupBy(*keys, "id").agg(F.min("best").alias("best")), keys, shared)
     changed, changed_rows = state.tables[0], state.reached
     if first is not None:
         changed = changed.join(first.select("id").distinct(), "id", "left_semi")
